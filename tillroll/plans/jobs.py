@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets, cleaning, customers, model, sales, stats
 from tillroll.plans import sql_reports
+from tillroll.sources import reports
 from tillroll.sources.tables import read_invoice_lines
 
 
@@ -220,3 +221,34 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     run = model.repeat_purchase_model(customers.customer_kpis(_clean(spark, data_dir)))
     return model.score_customers(run)
+
+
+# Stored run reports
+
+def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.sources.tables import read_table
+    return read_table(spark, data_dir, "run_reports")
+
+
+def parse_cleaning_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.parse_cleaning_reports(_reports(spark, data_dir))
+
+
+def parse_summary_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.parse_summary_reports(_reports(spark, data_dir))
+
+
+def summary_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.summary_top_customers(_reports(spark, data_dir))
+
+
+def summary_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.summary_sql_tables(_reports(spark, data_dir))
+
+
+def parse_model_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.parse_model_reports(_reports(spark, data_dir))
+
+
+def latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.latest_reports(_reports(spark, data_dir))
