@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets, cleaning, customers, model, sales, stats
-from tillroll.plans import sql_reports
+from tillroll.plans import pipeline, sql_reports
+from tillroll.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from tillroll.sources import reports
 from tillroll.sources.tables import read_invoice_lines
 
@@ -252,3 +253,43 @@ def parse_model_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_reports(_reports(spark, data_dir))
+
+
+# Stored tables, exports and loads
+
+def _workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.sources.tables import read_table
+    return read_table(spark, data_dir, "workbook_files")
+
+
+def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.sources import workbooks
+    return workbooks.ingest_workbooks(_workbook_files(spark, data_dir))
+
+
+def workbooks_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.session import output_dir
+    run = pipeline.workbooks_to_clean(spark, _workbook_files(spark, data_dir),
+                                      output_dir(spark, "workbooks_to_clean"))
+    return spark.read.schema(CLEAN_SCHEMA).parquet(run.clean_path).select(*CLEAN_COLUMNS)
+
+
+def materialize_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.session import output_dir
+    return pipeline.materialize_clean(spark, _raw(spark, data_dir), output_dir(spark, "clean"))
+
+
+def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.session import output_dir
+    return pipeline.export_clean_csv(spark, _clean(spark, data_dir), output_dir(spark, "clean_csv"))
+
+
+def load_clean_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads into the database named by ``spark.tillroll.jdbc.url``; without that setting,
+    an in-process Derby database private to this application."""
+    url = spark.conf.get("spark.tillroll.jdbc.url", None) or "jdbc:derby:memory:tillroll;create=true"
+    return pipeline.load_clean_to_database(spark, _clean(spark, data_dir), url)
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.preview_rows(_clean(spark, data_dir))
