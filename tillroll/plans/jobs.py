@@ -293,3 +293,30 @@ def load_clean_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.preview_rows(_clean(spark, data_dir))
+
+
+# Streaming
+
+def _stream_out(spark: SparkSession, data_dir: str) -> str:
+    from tillroll.session import output_dir
+    from tillroll.sources.tables import table_path
+    from tillroll.streaming import lines
+    source = table_path(data_dir, "invoice_lines")
+    out = lines.stream_dir(output_dir(spark, "line_stream"), source)
+    lines.run_available(spark, source, out)
+    return out
+
+
+def stream_valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.streaming import lines
+    return lines.accepted_lines(spark, _stream_out(spark, data_dir))
+
+
+def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.streaming import lines
+    return lines.monthly_revenue(spark, _stream_out(spark, data_dir))
+
+
+def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.streaming import lines
+    return lines.customer_totals(spark, _stream_out(spark, data_dir))
