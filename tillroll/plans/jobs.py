@@ -320,3 +320,28 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillroll.streaming import lines
     return lines.customer_totals(spark, _stream_out(spark, data_dir))
+
+
+# Whole runs and their pieces
+
+def run_named_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.plans import analysis
+    from tillroll.session import output_dir
+    from tillroll.session import stable
+    stored = analysis.save_named_sql(stable(_clean(spark, data_dir)), output_dir(spark, "named_sql"))
+    return sql_reports.named_sql_long(stored)
+
+
+def analysis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.plans import analysis
+    from tillroll.session import output_dir
+    return analysis.run_analysis(spark, _clean(spark, data_dir), output_dir(spark, "analysis"))
+
+
+def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.plans import analysis
+    from tillroll.session import stable
+    clean = stable(_clean(spark, data_dir))
+    return analysis.chart_series(
+        sales.monthly_revenue(clean), sales.sales_by_hour(clean), sales.sales_by_weekday(clean),
+        sql_reports.sql_top_products(clean), customers.cohort_counts(clean))
