@@ -136,7 +136,7 @@ def start_line_stream(spark: SparkSession, source: str, out_dir: str,
                       processing_time: str | None = None) -> StreamingQuery:
     """Start the stream over the invoice line files at ``source`` (a folder, or one file)."""
     reader = spark.readStream.schema(STREAM_SCHEMA)
-    if not _is_dir(spark, source):
+    if _is_file(spark, source):
         # One file: watch its folder for files of that name only.
         source, name = source.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
@@ -153,11 +153,11 @@ def start_line_stream(spark: SparkSession, source: str, out_dir: str,
     return w.start()
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
 def stream_dir(root: str, source: str) -> str:
