@@ -275,8 +275,12 @@ def workbooks_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialize_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored clean table of this source folder (one stored copy per source)."""
+    import hashlib
+
     from tillroll.session import output_dir
-    return pipeline.materialize_clean(spark, _raw(spark, data_dir), output_dir(spark, "clean"))
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return pipeline.materialize_clean(spark, _raw(spark, data_dir), output_dir(spark, f"clean/{key}"))
 
 
 def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
