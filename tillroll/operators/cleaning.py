@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import calendar_parts, parse_invoice_time
 from tillroll.functions.text import country_changed, standardize_country as standardize_country_col
 from tillroll.schema import CLEAN_COLUMNS, conform_raw
+from tillroll.session import stable
 
 DEDUP_KEYS = ["InvoiceNo", "StockCode", "InvoiceDate", "CustomerID", "Quantity", "UnitPrice"]
 CAP_QUANTILE = 0.99
@@ -87,15 +88,30 @@ class CleaningStages:
 
     raw: DataFrame
     valid: DataFrame
-    deduped: DataFrame  # deduplicated, typed and standardized, before capping
+    deduped: DataFrame  # deduplicated lines, raw customer and country, before capping
     caps: DataFrame     # one row: qcap, pcap
 
 
-def cleaning_stages(raw: DataFrame, quantile: float = CAP_QUANTILE) -> CleaningStages:
+def cleaning_stages(raw: DataFrame, quantile: float = CAP_QUANTILE,
+                    stable_dedup: bool = False) -> CleaningStages:
+    """Plan the cleaning stages once.
+
+    With ``stable_dedup`` the deduplicated lines are checkpointed, so the cap quantiles,
+    the capped table and the audit all read them instead of each scanning and shuffling
+    the raw lines again; batch pipelines that produce several outputs use it.
+    """
     raw = conform_raw(raw)
     valid = valid_lines(raw)
-    deduped = _typed(dedup_keep_first(valid))
-    caps = deduped.agg(
+    deduped = dedup_keep_first(valid)
+    if stable_dedup:
+        deduped = stable(deduped)
+        capped_values = deduped
+    else:
+        # Each surviving line is one distinct key tuple, and the key holds Quantity and
+        # UnitPrice; a hash distinct over the key columns gives the same values without
+        # sorting whole lines a second time.
+        capped_values = valid.select(*DEDUP_KEYS).distinct()
+    caps = capped_values.agg(
         F.percentile("Quantity", quantile).alias("qcap"),
         F.percentile("UnitPrice", quantile).alias("pcap"),
     )
@@ -118,15 +134,18 @@ def enrich(capped: DataFrame) -> DataFrame:
     return out.select(*CLEAN_COLUMNS, *extra)
 
 
+def clean_from_stages(st: CleaningStages, keep_extra: bool = False) -> DataFrame:
+    out = enrich(apply_caps(_typed(st.deduped), st.caps))
+    return out if keep_extra else out.select(*CLEAN_COLUMNS)
+
+
 def clean_transactions(raw: DataFrame, quantile: float = CAP_QUANTILE,
                        keep_extra: bool = False) -> DataFrame:
     """The clean table every analysis reads: one row per surviving raw line.
 
     ``keep_extra`` keeps raw columns beyond the declared ones (such as loaded_at).
     """
-    st = cleaning_stages(raw, quantile)
-    out = enrich(apply_caps(st.deduped, st.caps))
-    return out if keep_extra else out.select(*CLEAN_COLUMNS)
+    return clean_from_stages(cleaning_stages(raw, quantile), keep_extra)
 
 
 def cleaning_report(raw: DataFrame, quantile: float = CAP_QUANTILE) -> DataFrame:
@@ -136,7 +155,10 @@ def cleaning_report(raw: DataFrame, quantile: float = CAP_QUANTILE) -> DataFrame
     Unparseable dates and null quantities or prices are dropped without being counted,
     so the counts need not add up to rows_raw - rows_clean.
     """
-    st = cleaning_stages(raw, quantile)
+    return report_from_stages(cleaning_stages(raw, quantile))
+
+
+def report_from_stages(st: CleaningStages) -> DataFrame:
     r = st.raw
     ts = _parsed_time(r)
     has_c = F.col("CustomerID").isNotNull()
@@ -164,7 +186,7 @@ def cleaning_report(raw: DataFrame, quantile: float = CAP_QUANTILE) -> DataFrame
 
 
 def _dedup_stats(st: CleaningStages) -> DataFrame:
-    deduped_raw_country = dedup_keep_first(st.valid).select(
+    deduped_raw_country = st.deduped.select(
         F.col("Quantity"), F.col("UnitPrice"),
         country_changed(F.col("Country"), standardize_country_col(F.col("Country"))).alias("_chg"),
     )

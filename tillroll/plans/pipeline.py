@@ -24,7 +24,8 @@ def materialize_clean(spark: SparkSession, raw: DataFrame, path: str) -> DataFra
     returned as stored, without checking whether the raw lines changed.
     """
     if not sinks.is_complete(spark, path):
-        sinks.write_table(cleaning.clean_transactions(raw), path, ["InvoiceYear"])
+        stages = cleaning.cleaning_stages(raw, stable_dedup=True)
+        sinks.write_table(cleaning.clean_from_stages(stages), path, ["InvoiceYear"])
     stored = spark.read.schema(CLEAN_SCHEMA).parquet(path)
     return stored.select(*CLEAN_COLUMNS)
 
@@ -62,8 +63,9 @@ def run_cleaning(raw: DataFrame, out_dir: str) -> CleaningRun:
     replacing the previous one."""
     out = out_dir.rstrip("/")
     run = CleaningRun(f"{out}/clean", f"{out}/cleaning_report", f"{out}/quarantine")
-    sinks.write_table(cleaning.clean_transactions(raw), run.clean_path, ["InvoiceYear"])
-    sinks.write_json_report(cleaning.cleaning_report(raw), run.report_path)
+    stages = cleaning.cleaning_stages(raw, stable_dedup=True)
+    sinks.write_table(cleaning.clean_from_stages(stages), run.clean_path, ["InvoiceYear"])
+    sinks.write_json_report(cleaning.report_from_stages(stages), run.report_path)
     sinks.write_table(cleaning.rejected_lines(raw, with_raw_columns=True), run.quarantine_path)
     return run
 
