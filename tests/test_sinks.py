@@ -96,3 +96,20 @@ def test_stream_accepts_first_arrival_and_late_lines(spark, out_dir):
     assert months == {"2022-01-01": (3.0 + 2.0 + 12.0, 3)}
     totals = {r.CustomerID: r for r in stream.customer_totals(spark, out).collect()}
     assert totals[100].invoices == 1 and totals[100].lines == 2 and totals[100].revenue == pytest.approx(5.0)
+
+
+def test_json_report_round_trip(spark, out_dir):
+    from tillroll.sources.tables import read_json_report
+    assert read_json_report(spark, f"{out_dir}/missing") is None
+    report = cleaning.cleaning_report(spark.createDataFrame(ODD_TEXT, RAW_DDL))
+    sinks.write_json_report(report, f"{out_dir}/report")
+    back = read_json_report(spark, f"{out_dir}/report", report.schema)
+    assert back.collect() == report.collect()
+
+
+def test_csv_reader_infers_types(spark, out_dir):
+    from tillroll.sources.tables import read_csv
+    clean = cleaning.clean_transactions(spark.createDataFrame(ODD_TEXT, RAW_DDL))
+    sinks.write_csv(clean, f"{out_dir}/csv")
+    back = read_csv(spark, f"{out_dir}/csv")
+    assert back.count() == clean.count() and dict(back.dtypes)["row_id"] == "int"

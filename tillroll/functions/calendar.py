@@ -60,3 +60,9 @@ def weekday_spine(spark) -> DataFrame:
 def whole_days_between(start: Column, end: Column) -> Column:
     """Elapsed whole 24-hour periods from start to end (23:00 to 01:00 next day is 0)."""
     return F.timestamp_diff("DAY", start, end)
+
+
+def format_dates(df: DataFrame, columns: list[str], fmt: str = "yyyy-MM-dd") -> DataFrame:
+    """Format the listed date or timestamp columns as text; absent columns are skipped."""
+    present = [c for c in columns if c in df.columns]
+    return df.withColumns({c: F.date_format(F.col(c), fmt) for c in present})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import month_ordinal, month_start, whole_days_between
+from tillroll.functions.calendar import format_dates, month_ordinal, month_start, whole_days_between
 
 KPI_COLUMNS = [
     "CustomerID", "revenue", "invoices", "items", "first_purchase", "last_purchase",
@@ -42,12 +42,7 @@ def top_customers(kpis: DataFrame, n: int = 10) -> DataFrame:
     order = [F.col("revenue").desc(), F.col("invoices").desc(), F.col("CustomerID").asc()]
     top = kpis.orderBy(*order).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    return ranked.select(
-        "rank", "CustomerID", "revenue", "invoices", "items",
-        F.date_format("first_purchase", "yyyy-MM-dd").alias("first_purchase"),
-        F.date_format("last_purchase", "yyyy-MM-dd").alias("last_purchase"),
-        "avg_order_value", "days_between_first_last", "repeat_customer",
-    )
+    return format_dates(ranked.select("rank", *KPI_COLUMNS), ["first_purchase", "last_purchase"])
 
 
 def top_customers_by_country(clean: DataFrame, n: int = 10) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning
 from tillroll.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
-from tillroll.session import stable
 from tillroll.sources import sinks, workbooks
 
 CLEAN_TABLE = "retail_cleaned"
@@ -78,12 +77,24 @@ class WorkbookRun(CleaningRun):
 
 def workbooks_to_clean(spark: SparkSession, files: DataFrame, out_dir: str) -> WorkbookRun:
     """Decode uploaded workbooks, store the raw lines and the list of unreadable files,
-    then clean the decoded lines exactly as stored invoice lines are cleaned."""
+    then clean the decoded lines exactly as stored invoice lines are cleaned.
+
+    Files are decoded once: lines and rejections are written in one pass into two
+    partitions of one folder (``kind=lines`` and ``kind=rejected``).
+    """
     out = out_dir.rstrip("/")
-    raw_path, rejected_path = f"{out}/raw_lines", f"{out}/rejected_files"
-    decoded = stable(workbooks.decode_workbooks(files))
-    sinks.write_table(workbooks.decoded_lines(decoded), raw_path)
-    sinks.write_table(workbooks.rejected_files(decoded), rejected_path)
-    raw = spark.read.parquet(raw_path)
+    decoded_path = f"{out}/decoded"
+    decoded = workbooks.decode_workbooks(files).withColumn(
+        "kind", F.when(F.col("reject_reason").isNull(), F.lit("lines")).otherwise(F.lit("rejected")))
+    sinks.write_table(decoded, decoded_path, ["kind"])
+    raw_path, rejected_path = f"{decoded_path}/kind=lines", f"{decoded_path}/kind=rejected"
+    raw = workbooks.decoded_lines(spark.read.schema(workbooks.DECODED_SCHEMA).parquet(raw_path))
     base = run_cleaning(raw, out)
     return WorkbookRun(base.clean_path, base.report_path, base.quarantine_path, raw_path, rejected_path)
+
+
+def rejected_workbooks(spark: SparkSession, run: WorkbookRun) -> DataFrame:
+    """The unreadable files of a workbook run: file_id and reason."""
+    if not sinks.path_exists(spark, run.rejected_files_path):
+        return spark.createDataFrame([], "file_id bigint, reason string")
+    return workbooks.rejected_files(spark.read.schema(workbooks.DECODED_SCHEMA).parquet(run.rejected_files_path))

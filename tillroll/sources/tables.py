@@ -18,3 +18,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw invoice lines, checked for the required columns and cast to the declared types."""
     return conform_raw(read_table(spark, data_dir, "invoice_lines"))
+
+
+def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A CSV folder or file with a header row, in the dialect the exports are written in.
+
+    With no ``schema`` the column types are inferred (one extra pass over the data).
+    """
+    from tillroll.sources.sinks import CSV_OPTIONS
+
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    return reader.csv(path)
+
+
+def read_json_report(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """A stored JSON report (one document per line, or one indented document), or None
+    when it does not exist, as a viewer treats a report that was never written."""
+    from tillroll.sources.sinks import path_exists
+
+    if not path_exists(spark, path):
+        return None
+    reader = spark.read.option("allowNonNumericNumbers", "true")
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.json(path)
+    if "_corrupt_record" in df.columns:
+        df = reader.option("multiLine", "true").json(path)
+    return df
