@@ -116,3 +116,16 @@ def monthly_active_customers(clean: DataFrame) -> DataFrame:
         (F.col("active_customers") - F.col("new_customers")).alias("returning_customers"),
         "revenue",
     )
+
+
+def country_repeat_rates(clean: DataFrame) -> DataFrame:
+    """Per country: customers, customers with more than one invoice on that country's
+    lines, their share, and revenue. Compares how well markets retain buyers."""
+    per_customer = clean.groupBy("Country", "CustomerID").agg(
+        F.count_distinct("InvoiceNo").alias("invoices"), F.sum("TotalPrice").alias("revenue"))
+    return per_customer.groupBy("Country").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("invoices") > 1).alias("repeat_customers"),
+        F.sum("revenue").alias("revenue"),
+    ).select("Country", "customers", "repeat_customers",
+             (F.col("repeat_customers") / F.col("customers")).alias("repeat_rate"), "revenue")

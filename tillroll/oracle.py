@@ -32,6 +32,7 @@ ORACLE_FILES: dict[str, str] = {
     "attach_cohort": "operators/attach_cohort.sql",
     "cohort_counts": "operators/cohort_counts.sql",
     "monthly_active_customers": "operators/monthly_active_customers.sql",
+    "country_repeat_rates": "operators/country_repeat_rates.sql",
     "order_totals": "operators/order_totals.sql",
     "sales_by_hour": "operators/sales_by_hour.sql",
     "peak_hour": "operators/peak_hour.sql",

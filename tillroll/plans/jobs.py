@@ -82,6 +82,10 @@ def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.monthly_active_customers(_clean(spark, data_dir))
 
 
+def country_repeat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.country_repeat_rates(_clean(spark, data_dir))
+
+
 # Time patterns
 
 def sales_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
