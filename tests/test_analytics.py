@@ -123,3 +123,18 @@ def test_repeat_purchase_model_on_sample(spark, data_root):
     assert r.test_rows == math.ceil(0.25 * (r.train_rows + r.test_rows))
     for v in (r.roc_auc, r.accuracy, r.precision_1, r.recall_1, r.f1_1):
         assert 0.0 <= v <= 1.0
+
+
+def test_model_report_reads_back_as_a_stored_report(spark, data_root):
+    from tillroll.operators import customers
+    from tillroll.plans import jobs
+    from tillroll.sources import reports
+    run = model.repeat_purchase_model(customers.customer_kpis(jobs._clean(spark, f"{data_root}/sf0.001")))
+    body = model.model_report(run).select(F.to_json(F.struct("*")).alias("body"))
+    stored = body.select(F.lit(1).cast("bigint").alias("report_id"), F.lit(None).cast("timestamp_ntz").alias("run_at"),
+                         F.lit("repeat_purchase_report").alias("kind"), F.lit("p").alias("path"), "body")
+    parsed = {r.label: r for r in reports.parse_model_reports(stored).collect()}
+    assert set(parsed) == {"0", "1", "macro avg", "weighted avg"}
+    want = {r.label: r for r in run.report.collect()}
+    assert parsed["1"].precision == pytest.approx(want["1"].precision)
+    assert parsed["1"].accuracy == pytest.approx(want["accuracy"].f1_score)

@@ -113,3 +113,28 @@ def test_csv_reader_infers_types(spark, out_dir):
     sinks.write_csv(clean, f"{out_dir}/csv")
     back = read_csv(spark, f"{out_dir}/csv")
     assert back.count() == clean.count() and dict(back.dtypes)["row_id"] == "int"
+
+
+def _as_stored(df, kind):
+    return df.select(F.lit(1).cast("bigint").alias("report_id"), F.lit(None).cast("timestamp_ntz").alias("run_at"),
+                     F.lit(kind).alias("kind"), F.lit("p").alias("path"), F.to_json(F.struct("*")).alias("body"))
+
+
+def test_analysis_run_reports_read_back(spark, data_root, out_dir):
+    from tillroll.plans import analysis, jobs
+    from tillroll.sources import reports
+    summary = analysis.run_analysis(spark, jobs._clean(spark, f"{data_root}/sf0.001"), out_dir)
+    row = summary.first()
+    parsed = reports.parse_summary_reports(_as_stored(summary, "analysis_summary")).first()
+    assert parsed.peak_hour == row.peak_hour and parsed.peak_weekday == row.peak_weekday
+    assert parsed.top_customer_count == 10 and parsed.top_bundle_count == len(row.top_bundles) <= 5
+    assert parsed.cohort_months == row.cohort_months and parsed.country_a == "United Kingdom"
+    tables = {r.name: r.value for r in reports.summary_sql_tables(_as_stored(summary, "analysis_summary"))
+              .where("section = 'sql_tables'").collect()}
+    assert set(tables) == {"monthly_revenue", "top_products", "country_revenue"}
+    for name in ["customer_kpis", "sales_by_hour", "sales_by_weekday", "monthly_revenue", "cohort_table",
+                 "product_bundles", "sql_monthly_revenue", "repeat_purchase_report", "analysis_summary"]:
+        assert sinks.is_complete(spark, f"{out_dir}/{name}")
+    report = cleaning.cleaning_report(spark.createDataFrame(ODD_TEXT, RAW_DDL))
+    back = reports.parse_cleaning_reports(_as_stored(report, "cleaning_report")).first()
+    assert back.rows_raw == 5 and back.rows_clean == report.first().rows_clean

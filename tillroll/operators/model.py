@@ -263,6 +263,27 @@ def repeat_purchase_model(kpis: DataFrame, seed: int = 42, test_fraction: float
     return RepeatPurchaseRun(metrics, report, auc, coefs, scaled)
 
 
+def model_report(run: RepeatPurchaseRun) -> DataFrame:
+    """One row: ``classification_report`` (keys '0', '1', 'macro avg', 'weighted avg' ->
+    precision, recall, f1-score, support, and 'accuracy' -> a number) and ``roc_auc``,
+    in the layout of the stored model reports."""
+    def entry(label):
+        m = F.col("label") == label
+        return F.first(F.when(m, F.struct("precision", "recall", F.col("f1_score").alias("f1-score"),
+                                          "support")), ignorenulls=True).alias(label)
+
+    parts = run.report.agg(
+        entry("0"), entry("1"),
+        F.first(F.when(F.col("label") == "accuracy", F.col("f1_score")), ignorenulls=True).alias("accuracy"),
+        entry("macro avg"), entry("weighted avg"))
+    return parts.crossJoin(run.auc.select(F.col("auc").alias("roc_auc"))).select(
+        F.struct("0", "1", "accuracy", "macro avg", "weighted avg").alias("classification_report"), "roc_auc")
+
+
 def score_customers(run: RepeatPurchaseRun) -> DataFrame:
     """Apply the fitted model to every customer."""
-    return logistic_score(run.scaled, run.coefficients).select("CustomerID", "probability", "prediction")
+    return score_with(run.scaled, run.coefficients)
+
+
+def score_with(scaled: DataFrame, coefs: dict[str, float]) -> DataFrame:
+    return logistic_score(scaled, coefs).select("CustomerID", "probability", "prediction")

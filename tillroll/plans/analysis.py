@@ -95,11 +95,7 @@ def run_analysis(spark: SparkSession, clean: DataFrame, out_dir: str,
     sql = save_named_sql(clean, out)
 
     run = model.repeat_purchase_model(stored["customer_kpis"])
-    report = run.report.agg(F.map_from_entries(F.collect_list(F.struct(
-        "label", F.struct("precision", "recall", F.col("f1_score").alias("f1-score"), "support")))).alias(
-        "classification_report"))
-    model_report = report.crossJoin(run.auc.select(F.col("auc").alias("roc_auc")))
-    sinks.write_json_report(model_report, f"{out}/repeat_purchase_report")
+    sinks.write_json_report(model.model_report(run), f"{out}/repeat_purchase_report")
 
     test = stats.welch_ttest(stats.order_totals(clean), country_a, country_b)
     top = _records(customers.top_customers(stored["customer_kpis"]), "rank",

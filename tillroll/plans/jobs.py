@@ -4,13 +4,23 @@ returns the result as a lazy DataFrame."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets, cleaning, customers, model, sales, stats
-from tillroll.plans import pipeline, sql_reports
+from tillroll.plans import analysis, pipeline, sql_reports
 from tillroll.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
-from tillroll.sources import reports
-from tillroll.sources.tables import read_invoice_lines
+from tillroll.session import output_dir, stable
+from tillroll.sources import reports, workbooks
+from tillroll.sources.tables import read_invoice_lines, read_table, table_path
+from tillroll.streaming import lines
+
+
+def _source_key(data_dir: str) -> str:
+    """A short stable name for a source folder, so stored results of different sources
+    never mix."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +54,6 @@ def standardize_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_variables(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.sources.tables import read_table
     return cleaning.describe_variables(read_table(spark, data_dir, "invoice_lines"))
 
 
@@ -219,19 +228,31 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.roc_auc(model.logistic_score(_scaled(spark, data_dir)))
 
 
+def _model_dir(spark: SparkSession, data_dir: str) -> str:
+    return output_dir(spark, f"model/{_source_key(data_dir)}")
+
+
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.repeat_purchase_model(customers.customer_kpis(_clean(spark, data_dir))).metrics
+    """Fit and evaluate the model; the report and coefficients are stored for scoring."""
+    run = model.repeat_purchase_model(customers.customer_kpis(_clean(spark, data_dir)))
+    pipeline.save_model(spark, run, _model_dir(spark, data_dir))
+    return run.metrics
 
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = model.repeat_purchase_model(customers.customer_kpis(_clean(spark, data_dir)))
-    return model.score_customers(run)
+    """Score every customer with the stored coefficients, fitting them first if none
+    are stored for this source."""
+    coefs = pipeline.stored_coefficients(spark, _model_dir(spark, data_dir))
+    if coefs is None:
+        run = model.repeat_purchase_model(customers.customer_kpis(_clean(spark, data_dir)))
+        pipeline.save_model(spark, run, _model_dir(spark, data_dir))
+        return model.score_customers(run)
+    return model.score_with(_scaled(spark, data_dir), coefs)
 
 
 # Stored run reports
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.sources.tables import read_table
     return read_table(spark, data_dir, "run_reports")
 
 
@@ -262,17 +283,14 @@ def latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # Stored tables, exports and loads
 
 def _workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.sources.tables import read_table
     return read_table(spark, data_dir, "workbook_files")
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.sources import workbooks
     return workbooks.ingest_workbooks(_workbook_files(spark, data_dir))
 
 
 def workbooks_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.session import output_dir
     run = pipeline.workbooks_to_clean(spark, _workbook_files(spark, data_dir),
                                       output_dir(spark, "workbooks_to_clean"))
     return spark.read.schema(CLEAN_SCHEMA).parquet(run.clean_path).select(*CLEAN_COLUMNS)
@@ -280,15 +298,11 @@ def workbooks_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean table of this source folder (one stored copy per source)."""
-    import hashlib
-
-    from tillroll.session import output_dir
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return pipeline.materialize_clean(spark, _raw(spark, data_dir), output_dir(spark, f"clean/{key}"))
+    return pipeline.materialize_clean(spark, _raw(spark, data_dir),
+                                      output_dir(spark, f"clean/{_source_key(data_dir)}"))
 
 
 def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.session import output_dir
     return pipeline.export_clean_csv(spark, _clean(spark, data_dir), output_dir(spark, "clean_csv"))
 
 
@@ -306,9 +320,6 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streaming
 
 def _stream_out(spark: SparkSession, data_dir: str) -> str:
-    from tillroll.session import output_dir
-    from tillroll.sources.tables import table_path
-    from tillroll.streaming import lines
     source = table_path(data_dir, "invoice_lines")
     out = lines.stream_dir(output_dir(spark, "line_stream"), source)
     lines.run_available(spark, source, out)
@@ -316,39 +327,29 @@ def _stream_out(spark: SparkSession, data_dir: str) -> str:
 
 
 def stream_valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.streaming import lines
     return lines.accepted_lines(spark, _stream_out(spark, data_dir))
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.streaming import lines
     return lines.monthly_revenue(spark, _stream_out(spark, data_dir))
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.streaming import lines
     return lines.customer_totals(spark, _stream_out(spark, data_dir))
 
 
 # Whole runs and their pieces
 
 def run_named_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.plans import analysis
-    from tillroll.session import output_dir
-    from tillroll.session import stable
     stored = analysis.save_named_sql(stable(_clean(spark, data_dir)), output_dir(spark, "named_sql"))
     return sql_reports.named_sql_long(stored)
 
 
 def analysis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.plans import analysis
-    from tillroll.session import output_dir
     return analysis.run_analysis(spark, _clean(spark, data_dir), output_dir(spark, "analysis"))
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.plans import analysis
-    from tillroll.session import stable
     clean = stable(_clean(spark, data_dir))
     return analysis.chart_series(
         sales.monthly_revenue(clean), sales.sales_by_hour(clean), sales.sales_by_weekday(clean),

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning
+from tillroll.operators import cleaning, model
 from tillroll.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from tillroll.sources import sinks, workbooks
 
@@ -98,3 +98,21 @@ def rejected_workbooks(spark: SparkSession, run: WorkbookRun) -> DataFrame:
     if not sinks.path_exists(spark, run.rejected_files_path):
         return spark.createDataFrame([], "file_id bigint, reason string")
     return workbooks.rejected_files(spark.read.schema(workbooks.DECODED_SCHEMA).parquet(run.rejected_files_path))
+
+
+def save_model(spark: SparkSession, run: model.RepeatPurchaseRun, out_dir: str) -> str:
+    """Store the model report (one JSON document) and the fitted coefficients, each
+    replacing the previous one; returns the coefficients path."""
+    out = out_dir.rstrip("/")
+    sinks.write_json_report(model.model_report(run), f"{out}/repeat_purchase_report")
+    coef_path = f"{out}/coefficients"
+    sinks.write_table(model.coefficients_frame(spark, run.coefficients).coalesce(1), coef_path)
+    return coef_path
+
+
+def stored_coefficients(spark: SparkSession, out_dir: str) -> dict[str, float] | None:
+    """The coefficients saved by :func:`save_model`, or None when none are stored."""
+    path = f"{out_dir.rstrip('/')}/coefficients"
+    if not sinks.is_complete(spark, path):
+        return None
+    return {r.term: r.coefficient for r in spark.read.parquet(path).collect()}
