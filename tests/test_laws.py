@@ -10,7 +10,10 @@ from tillroll.sources.tables import read_invoice_lines
 
 @pytest.fixture(scope="module")
 def clean(spark, data_root):
-    return cleaning.clean_transactions(read_invoice_lines(spark, f"{data_root}/sf0.001")).cache()
+    df = cleaning.clean_transactions(read_invoice_lines(spark, f"{data_root}/sf0.001")).cache()
+    yield df
+    # Later tests inspect plans; a cached copy would stand in for their scans.
+    df.unpersist(blocking=True)
 
 
 def _total(df, col):

@@ -50,13 +50,6 @@ def day_number(weekday_name: Column) -> Column:
     return F.array_position(F.array(*[F.lit(d) for d in WEEKDAYS]), weekday_name).cast("int")
 
 
-def weekday_spine(spark) -> DataFrame:
-    """Seven rows (day_number, Weekday), Monday first."""
-    return spark.createDataFrame(
-        [(i + 1, d) for i, d in enumerate(WEEKDAYS)], "day_number int, Weekday string"
-    )
-
-
 def whole_days_between(start: Column, end: Column) -> Column:
     """Elapsed whole 24-hour periods from start to end (23:00 to 01:00 next day is 0)."""
     return F.timestamp_diff("DAY", start, end)
