@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from tillroll.operators import cleaning, customers
 from tillroll.plans import jobs
+from tillroll.sources import workbooks
+from tillroll.sources.tables import read_invoice_lines, read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 LAZY_JOBS = [
@@ -30,23 +33,27 @@ def test_no_python_and_no_cartesian(spark, data_root, name):
     assert "CartesianProduct" not in plan
 
 
+def _clean(spark, data_root):
+    return cleaning.clean_transactions(read_invoice_lines(spark, f"{data_root}/sf0.001"))
+
+
 def test_clean_scan_is_pushed_down_and_pruned(spark, data_root):
-    plan = _plan(jobs.customer_kpis(spark, f"{data_root}/sf0.001"))
+    plan = _plan(customers.customer_kpis(_clean(spark, data_root)))
     assert "PushedFilters: [IsNotNull(Quantity), IsNotNull(UnitPrice), IsNotNull(CustomerID)" in plan
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
     assert scans and all("Description" not in cols and "Country" not in cols for cols in scans)
 
 
 def test_dedup_limits_each_key_before_the_shuffle(spark, data_root):
-    plan = _plan(jobs.clean_transactions(spark, f"{data_root}/sf0.001"))
+    plan = _plan(_clean(spark, data_root))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
 def test_distinct_invoices_aggregate_map_side(spark, data_root):
-    plan = _plan(jobs.customer_kpis(spark, f"{data_root}/sf0.001"))
+    plan = _plan(customers.customer_kpis(_clean(spark, data_root)))
     assert "partial_sum" in plan and "partial_count(distinct" in plan
 
 
 def test_workbook_decoding_is_the_only_python_stage(spark, data_root):
-    plan = _plan(jobs.ingest_workbooks(spark, f"{data_root}/sf0.001"))
+    plan = _plan(workbooks.decode_workbooks(read_table(spark, f"{data_root}/sf0.001", "workbook_files")))
     assert "MapInArrow" in plan or "PythonMapInArrow" in plan

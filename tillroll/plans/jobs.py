@@ -1,6 +1,9 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the stored tables
 (``invoice_lines.parquet``, ``workbook_files.parquet``, ``run_reports.parquet``) and
-returns the result as a lazy DataFrame."""
+returns the result as a DataFrame. Most results are lazy; jobs whose result is a stored
+table (the clean lines, the audit report, the quarantine, the customer and time reports,
+the bundles, the decoded workbooks) write it under the session's output folder, replacing
+the previous copy, and return it read back."""
 
 from __future__ import annotations
 
@@ -12,7 +15,7 @@ from tillroll.operators import baskets, cleaning, customers, model, sales, stats
 from tillroll.plans import analysis, pipeline, sql_reports
 from tillroll.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from tillroll.session import output_dir, stable
-from tillroll.sources import reports, workbooks
+from tillroll.sources import reports, sinks
 from tillroll.sources.tables import read_invoice_lines, read_table, table_path
 from tillroll.streaming import lines
 
@@ -33,16 +36,29 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Cleaning and audit
 
+def _results(spark: SparkSession, data_dir: str, name: str) -> str:
+    return output_dir(spark, f"results/{_source_key(data_dir)}/{name}")
+
+
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean(spark, data_dir)
+    """Clean the raw lines, storing the clean table (replacing the previous one), its
+    audit report and the quarantined lines; returns the stored clean table."""
+    run = pipeline.run_cleaning(_raw(spark, data_dir), _results(spark, data_dir, "cleaning"))
+    return spark.read.schema(CLEAN_SCHEMA).parquet(run.clean_path).select(*CLEAN_COLUMNS)
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.cleaning_report(_raw(spark, data_dir))
+    """The audit of a cleaning run, stored as one JSON document and read back."""
+    return pipeline.save_report(spark, cleaning.cleaning_report(_raw(spark, data_dir)),
+                                _results(spark, data_dir, "cleaning_report"))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.rejected_lines(_raw(spark, data_dir))
+    """Dropped lines with the first failed check; the quarantine table (all raw columns
+    and the reason) is stored, and row_id and reason are returned from it."""
+    stored = pipeline.save_result(spark, cleaning.rejected_lines(_raw(spark, data_dir), with_raw_columns=True),
+                                  _results(spark, data_dir, "quarantine"))
+    return stored.select("row_id", "reason")
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +80,8 @@ def approx_quantile_caps(spark: SparkSession, data_dir: str) -> DataFrame:
 # Customers and cohorts
 
 def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.customer_kpis(_clean(spark, data_dir))
+    return pipeline.save_result(spark, customers.customer_kpis(_clean(spark, data_dir)),
+                                _results(spark, data_dir, "customer_kpis"))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +115,8 @@ def country_repeat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 # Time patterns
 
 def sales_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.sales_by_hour(_clean(spark, data_dir))
+    return pipeline.save_result(spark, sales.sales_by_hour(_clean(spark, data_dir)),
+                                _results(spark, data_dir, "sales_by_hour"))
 
 
 def peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +124,8 @@ def peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.sales_by_weekday(_clean(spark, data_dir))
+    return pipeline.save_result(spark, sales.sales_by_weekday(_clean(spark, data_dir)),
+                                _results(spark, data_dir, "sales_by_weekday"))
 
 
 def peak_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +133,8 @@ def peak_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.monthly_revenue(_clean(spark, data_dir))
+    return pipeline.save_result(spark, sales.monthly_revenue(_clean(spark, data_dir)),
+                                _results(spark, data_dir, "monthly_revenue"))
 
 
 def revenue_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +192,7 @@ def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = baskets.pair_counts(baskets.basket_pairs(baskets.invoice_baskets(_clean(spark, data_dir))))
-    return baskets.product_bundles(counts)
+    return pipeline.save_result(spark, baskets.product_bundles(counts), _results(spark, data_dir, "product_bundles"))
 
 
 def country_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +277,12 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_cleaning_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.parse_cleaning_reports(_reports(spark, data_dir))
+    """Typed rows of the readable cleaning reports; the unreadable ones are stored with
+    their report_id and reason in a rejected table, replacing the previous one."""
+    stored = _reports(spark, data_dir)
+    sinks.write_table(reports.invalid_reports(stored, "cleaning_report"),
+                      _results(spark, data_dir, "rejected_cleaning_reports"))
+    return reports.parse_cleaning_reports(stored)
 
 
 def parse_summary_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +312,11 @@ def _workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return workbooks.ingest_workbooks(_workbook_files(spark, data_dir))
+    """Decode the uploaded workbooks, storing the raw lines and the unreadable files;
+    returns the stored raw lines."""
+    raw_path, _ = pipeline.ingest_workbooks_to(spark, _workbook_files(spark, data_dir),
+                                               _results(spark, data_dir, "workbooks"))
+    return pipeline.read_ingested_lines(spark, raw_path)
 
 
 def workbooks_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:

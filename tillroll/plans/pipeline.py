@@ -75,21 +75,32 @@ class WorkbookRun(CleaningRun):
     rejected_files_path: str
 
 
+def ingest_workbooks_to(spark: SparkSession, files: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Decode uploaded workbooks once and store the raw lines and the unreadable files as
+    two partitions of one folder (``kind=lines``, ``kind=rejected``), replacing earlier
+    ones; returns the two paths."""
+    decoded_path = f"{out_dir.rstrip('/')}/decoded"
+    decoded = workbooks.decode_workbooks(files).withColumn(
+        "kind", F.when(F.col("reject_reason").isNull(), F.lit("lines")).otherwise(F.lit("rejected")))
+    sinks.write_table(decoded, decoded_path, ["kind"])
+    return f"{decoded_path}/kind=lines", f"{decoded_path}/kind=rejected"
+
+
+def read_ingested_lines(spark: SparkSession, raw_path: str) -> DataFrame:
+    if not sinks.path_exists(spark, raw_path):
+        return spark.createDataFrame([], workbooks.DECODED_SCHEMA).transform(workbooks.decoded_lines)
+    return workbooks.decoded_lines(spark.read.schema(workbooks.DECODED_SCHEMA).parquet(raw_path))
+
+
 def workbooks_to_clean(spark: SparkSession, files: DataFrame, out_dir: str) -> WorkbookRun:
     """Decode uploaded workbooks, store the raw lines and the list of unreadable files,
     then clean the decoded lines exactly as stored invoice lines are cleaned.
 
-    Files are decoded once: lines and rejections are written in one pass into two
-    partitions of one folder (``kind=lines`` and ``kind=rejected``).
+    Files are decoded once (see :func:`ingest_workbooks_to`).
     """
     out = out_dir.rstrip("/")
-    decoded_path = f"{out}/decoded"
-    decoded = workbooks.decode_workbooks(files).withColumn(
-        "kind", F.when(F.col("reject_reason").isNull(), F.lit("lines")).otherwise(F.lit("rejected")))
-    sinks.write_table(decoded, decoded_path, ["kind"])
-    raw_path, rejected_path = f"{decoded_path}/kind=lines", f"{decoded_path}/kind=rejected"
-    raw = workbooks.decoded_lines(spark.read.schema(workbooks.DECODED_SCHEMA).parquet(raw_path))
-    base = run_cleaning(raw, out)
+    raw_path, rejected_path = ingest_workbooks_to(spark, files, out)
+    base = run_cleaning(read_ingested_lines(spark, raw_path), out)
     return WorkbookRun(base.clean_path, base.report_path, base.quarantine_path, raw_path, rejected_path)
 
 
@@ -116,3 +127,16 @@ def stored_coefficients(spark: SparkSession, out_dir: str) -> dict[str, float] |
     if not sinks.is_complete(spark, path):
         return None
     return {r.term: r.coefficient for r in spark.read.parquet(path).collect()}
+
+
+def save_result(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Replace the result table at ``path`` with ``df`` and return it read back."""
+    sinks.write_table(df, path)
+    return spark.read.parquet(path)
+
+
+def save_report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Replace the JSON report at ``path`` with ``df`` (one document per row) and return it
+    read back with the same schema."""
+    sinks.write_json_report(df, path)
+    return spark.read.schema(df.schema).option("allowNonNumericNumbers", "true").json(path)
