@@ -36,28 +36,29 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Cleaning and audit
 
-def _results(spark: SparkSession, data_dir: str, name: str) -> str:
+def result_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job over the tables in ``data_dir`` stores its result table ``name``."""
     return output_dir(spark, f"results/{_source_key(data_dir)}/{name}")
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw lines, storing the clean table (replacing the previous one), its
     audit report and the quarantined lines; returns the stored clean table."""
-    run = pipeline.run_cleaning(_raw(spark, data_dir), _results(spark, data_dir, "cleaning"))
+    run = pipeline.run_cleaning(_raw(spark, data_dir), result_path(spark, data_dir, "cleaning"))
     return spark.read.schema(CLEAN_SCHEMA).parquet(run.clean_path).select(*CLEAN_COLUMNS)
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of a cleaning run, stored as one JSON document and read back."""
     return pipeline.save_report(spark, cleaning.cleaning_report(_raw(spark, data_dir)),
-                                _results(spark, data_dir, "cleaning_report"))
+                                result_path(spark, data_dir, "cleaning_report"))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dropped lines with the first failed check; the quarantine table (all raw columns
     and the reason) is stored, and row_id and reason are returned from it."""
     stored = pipeline.save_result(spark, cleaning.rejected_lines(_raw(spark, data_dir), with_raw_columns=True),
-                                  _results(spark, data_dir, "quarantine"))
+                                  result_path(spark, data_dir, "quarantine"))
     return stored.select("row_id", "reason")
 
 
@@ -81,7 +82,7 @@ def approx_quantile_caps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.save_result(spark, customers.customer_kpis(_clean(spark, data_dir)),
-                                _results(spark, data_dir, "customer_kpis"))
+                                result_path(spark, data_dir, "customer_kpis"))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +117,7 @@ def country_repeat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.save_result(spark, sales.sales_by_hour(_clean(spark, data_dir)),
-                                _results(spark, data_dir, "sales_by_hour"))
+                                result_path(spark, data_dir, "sales_by_hour"))
 
 
 def peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.save_result(spark, sales.sales_by_weekday(_clean(spark, data_dir)),
-                                _results(spark, data_dir, "sales_by_weekday"))
+                                result_path(spark, data_dir, "sales_by_weekday"))
 
 
 def peak_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +135,7 @@ def peak_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.save_result(spark, sales.monthly_revenue(_clean(spark, data_dir)),
-                                _results(spark, data_dir, "monthly_revenue"))
+                                result_path(spark, data_dir, "monthly_revenue"))
 
 
 def revenue_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +193,7 @@ def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = baskets.pair_counts(baskets.basket_pairs(baskets.invoice_baskets(_clean(spark, data_dir))))
-    return pipeline.save_result(spark, baskets.product_bundles(counts), _results(spark, data_dir, "product_bundles"))
+    return pipeline.save_result(spark, baskets.product_bundles(counts), result_path(spark, data_dir, "product_bundles"))
 
 
 def country_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,7 +282,7 @@ def parse_cleaning_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     their report_id and reason in a rejected table, replacing the previous one."""
     stored = _reports(spark, data_dir)
     sinks.write_table(reports.invalid_reports(stored, "cleaning_report"),
-                      _results(spark, data_dir, "rejected_cleaning_reports"))
+                      result_path(spark, data_dir, "rejected_cleaning_reports"))
     return reports.parse_cleaning_reports(stored)
 
 
@@ -315,7 +316,7 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the uploaded workbooks, storing the raw lines and the unreadable files;
     returns the stored raw lines."""
     raw_path, _ = pipeline.ingest_workbooks_to(spark, _workbook_files(spark, data_dir),
-                                               _results(spark, data_dir, "workbooks"))
+                                               result_path(spark, data_dir, "workbooks"))
     return pipeline.read_ingested_lines(spark, raw_path)
 
 
