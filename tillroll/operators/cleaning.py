@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import calendar_parts, parse_invoice_time
 from tillroll.functions.text import country_changed, standardize_country as standardize_country_col
+from tillroll.operators.quantiles import exact_quantiles
 from tillroll.schema import CLEAN_COLUMNS, conform_raw
 from tillroll.session import stable
 
@@ -111,10 +112,7 @@ def cleaning_stages(raw: DataFrame, quantile: float = CAP_QUANTILE,
         # UnitPrice; a hash distinct over the key columns gives the same values without
         # sorting whole lines a second time.
         capped_values = valid.select(*DEDUP_KEYS).distinct()
-    caps = capped_values.agg(
-        F.percentile("Quantity", quantile).alias("qcap"),
-        F.percentile("UnitPrice", quantile).alias("pcap"),
-    )
+    caps = exact_quantiles(capped_values, {"Quantity": "qcap", "UnitPrice": "pcap"}, quantile)
     return CleaningStages(raw, valid, deduped, caps)
 
 
