@@ -113,6 +113,10 @@ def cleaning_stages(raw: DataFrame, quantile: float = CAP_QUANTILE,
         # sorting whole lines a second time.
         capped_values = valid.select(*DEDUP_KEYS).distinct()
     caps = exact_quantiles(capped_values, {"Quantity": "qcap", "UnitPrice": "pcap"}, quantile)
+    # The caps are one row read by both the table and its audit: compute them once and
+    # carry them as a one-row local table instead of re-running their shuffles per use.
+    row = caps.first()
+    caps = raw.sparkSession.createDataFrame([(row["qcap"], row["pcap"])], "qcap double, pcap double")
     return CleaningStages(raw, valid, deduped, caps)
 
 
