@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import baskets, customers, model, sales, stats
@@ -65,7 +65,8 @@ def chart_series(monthly: DataFrame, by_hour: DataFrame, by_weekday: DataFrame,
 
 
 def _order(*cols):
-    from pyspark.sql import Window
+    """A window over the whole table. Only used on chart inputs whose size is fixed by
+    the calendar (months, hours, weekdays, cohort cells) or by the top-n cut."""
     return Window.orderBy(*cols)
 
 
