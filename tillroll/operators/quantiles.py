@@ -3,8 +3,8 @@
 Spark's ``percentile`` aggregate merges a map of every distinct value into a single
 final task. Here the work is split by value range instead:
 
-1. a histogram ``(column, value, count)`` is built with map-side partial aggregation
-   and stored once (see ``tillroll.session.stable``);
+1. a histogram ``(column, value, count)`` is built with map-side partial aggregation;
+   its three readers below share one shuffle (Spark reuses the identical exchange);
 2. ``percentile_approx`` over the distinct values (a bounded sketch) gives bucket bounds,
    so each bucket holds about the same number of distinct values;
 3. per-bucket totals (at most ``buckets`` rows per column) give each bucket's first rank;
@@ -20,8 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import stable
-
 DEFAULT_BUCKETS = 128
 _SKETCH_ACCURACY = 10000
 
@@ -37,9 +35,7 @@ def exact_quantiles(df: DataFrame, columns: dict[str, str], q: float,
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("v")) for i, c in enumerate(names)
     ])).alias("e")).select("e.k", "e.v").where(F.col("v").isNotNull())
-    # The histogram is read by three branches below; it has one row per distinct value,
-    # so it is stored once instead of rescanning and reshuffling the input three times.
-    hist = stable(long.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n")))
+    hist = long.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
 
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = hist.groupBy("k").agg(F.percentile_approx("v", fractions, _SKETCH_ACCURACY).alias("bounds"))
