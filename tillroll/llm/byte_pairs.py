@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import regex
@@ -97,35 +98,28 @@ class BytePairs:
         return counts, np.concatenate(done) if done else symbol
 
     def _learn(self, tokens: set[str]) -> None:
-        new = [t for t in tokens if t not in self._known]
-        if new:
+        if new := list(tokens - self._known.keys()):
             counts, symbols = self.merge([t.encode("utf-8") for t in new])
             data, ends = symbols.astype("<u4").tobytes(), (np.cumsum(counts) * 4).tolist()
             self._known.update(zip(new, map(data.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
 
-    def encode(self, texts: list[str]) -> list[list[bytes]]:
-        """Ids of each text as little-endian 32-bit numbers, in one piece of bytes for every
-        pre-token. A special token's string in a text is that token."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, as little-endian 32-bit numbers end to end. A special token's
+        string in a text is that token."""
         if len(self._known) > _REMEMBERED:
             self._known.clear()
-        split = [[p for part in self._parts(text) for p in part] for text in texts]
-        self._learn({p for parts in split for p in parts if isinstance(p, str)})
-        known = self._known
-        return [[known[p] if isinstance(p, str) else p for p in parts] if self._marked(text) else list(map(known.__getitem__, parts)) for text, parts in zip(texts, split, strict=True)]
-
-    def _marked(self, text: str) -> bool:
-        return self._specials is not None and self._specials.search(text) is not None
-
-    def _parts(self, text: str) -> Iterator[list[str | bytes]]:
-        if not self._marked(text):
-            yield _SPLIT.findall(text)
-            return
-        at = 0
-        for found in self._specials.finditer(text):
-            yield _SPLIT.findall(text[at : found.start()])
-            yield [self.special[found.group()].to_bytes(4, "little")]
-            at = found.end()
-        yield _SPLIT.findall(text[at:])
+        split = [self._parts(text) for text in texts]
+        self._learn(set(chain.from_iterable(tokens for parts in split for _, tokens in parts)))
+        known = self._known.__getitem__
+        return [b"".join([mark + b"".join(map(known, tokens)) for mark, tokens in parts]) for parts in split]
+
+    def _parts(self, text: str) -> list[tuple[bytes, list[str]]]:
+        """Pre-tokens between special tokens, each list with the id that stands before it."""
+        parts, mark, at = [], b"", 0
+        for found in self._specials.finditer(text) if self._specials else ():
+            parts.append((mark, _SPLIT.findall(text[at : found.start()])))
+            mark, at = self.special[found.group()].to_bytes(4, "little"), found.end()
+        return [*parts, (mark, _SPLIT.findall(text[at:] if at else text))]
 
 
 def slices(text: str, chars: int) -> Iterator[str]:

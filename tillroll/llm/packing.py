@@ -61,7 +61,7 @@ def token_pieces(
                     if k != row:
                         pieces(rows, b"".join(tokens) + end, row, out)
                         row, tokens = k, []
-                    tokens.append(b"".join(encoded))
+                    tokens.append(encoded)
             if batch.num_rows:
                 pieces(rows, b"".join(tokens) + end, row, out)
                 columns = [pa.array(v, pa.binary() if n == "ids" else pa.int64()) for n, v in out.items()]

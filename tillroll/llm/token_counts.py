@@ -31,7 +31,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text:
             counts = np.zeros(len(texts), dtype=np.int64)
             for owners, group in byte_pairs.in_groups(texts):
                 for k, ids in zip(owners, pairs.encode(group), strict=True):
-                    counts[k] += sum(map(len, ids)) // 4
+                    counts[k] += len(ids) // 4
             sizes = pa.array([len(t or b"") for t in texts], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, pa.array(counts)], names=["doc_id", "n_bytes", "n_tokens"])
 
