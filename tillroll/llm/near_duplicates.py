@@ -273,7 +273,7 @@ def families(texts: DataFrame, similarity: float) -> DataFrame:
         for table in _whole_groups(batches, "part"):
             yield _links(table, np.arange(len(table)), _alike_by_signature(table, least))
 
-    grouped = members.repartition("part").sortWithinPartitions("part")
+    grouped = members.repartition("part").sortWithinPartitions("part", "text_id")
     return components(grouped.mapInArrow(run, f"one {kind}, other {kind}"))
 
 
@@ -307,7 +307,7 @@ def confirmed(docs: DataFrame, texts: DataFrame, family: DataFrame, shingle: int
             if rows:
                 yield _links(table, np.concatenate(rows), np.concatenate(first))
 
-    grouped = whole.repartition("part").sortWithinPartitions("part")
+    grouped = whole.repartition("part").sortWithinPartitions("part", "text_id")
     return components(grouped.mapInArrow(run, f"one {kind}, other {kind}"))
 
 
