@@ -17,7 +17,8 @@ def components(links: DataFrame) -> DataFrame:
     Minima are taken before rows are shuffled, so a node with very many links is no burden.
     """
     one, other = (F.col(c) for c in links.columns)
-    links = links.select(one.alias("node"), other.alias("beside")).distinct()
+    links = links.select(one.alias("node"), other.alias("beside"))
+    links = stable(links.distinct())
     # A node with several links keeps one, and its other neighbours link to that neighbour:
     # the same components, but many nodes' links to a few others become few.
     least = links.groupBy("node").agg(F.min("beside").alias("least"))

@@ -17,11 +17,13 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tillroll.llm import byte_pairs
 from tillroll.llm.tables import read, texts_of
@@ -29,6 +31,18 @@ from tillroll.session import stable
 
 _PIECE = "start long, length long, ids_crc32 long, doc_tokens long"
 _BUCKET_ROWS = 100_000
+_GROUP_CHARS = 300_000
+
+
+@lru_cache(2)
+def _tokenizer(path: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark deals out the cores
+    return Tokenizer.from_file(path)
+
+
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
 
 def token_pieces(
@@ -41,7 +55,7 @@ def token_pieces(
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = byte_pairs.load(vocabulary)
+        tokenizer = _tokenizer(vocabulary)
 
         def pieces(rows: list[int], tokens: bytes, row: int, out: dict[str, list]) -> None:
             for at in range(0, len(tokens), 4 * window):
@@ -56,8 +70,8 @@ def token_pieces(
             rows: list[int] = []
             out: dict[str, list] = {n: [] for n in ("start", "length", "ids_crc32", "doc_tokens")} | ({"ids": []} if ids else {})
             row, tokens = 0, []
-            for owners, group in byte_pairs.in_groups(texts_of(batch, "text")):
-                for k, encoded in zip(owners, pairs.encode(group), strict=True):
+            for owners, group in byte_pairs.in_groups(texts_of(batch, "text"), _GROUP_CHARS):
+                for k, encoded in zip(owners, _encode(tokenizer, group), strict=True):
                     if k != row:
                         pieces(rows, b"".join(tokens) + end, row, out)
                         row, tokens = k, []
