@@ -8,9 +8,10 @@ pre-tokens are remembered, so a word is merged once per task rather than once pe
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import regex
@@ -19,10 +20,17 @@ _NONE = np.iinfo(np.int32).max
 _SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# The same for texts without digits other than 0-9 (fractions, powers, other scripts), and faster.
+_PLAIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+_NOT_PLAIN = re.compile("[^\t-\r -\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-\u2027\u20ac]")
 _GAP = regex.compile(r"(?<=\S)\s")
 _REMEMBERED = 400_000
 
 
+def _split(text: str) -> list[str]:
+    return (_SPLIT if _NOT_PLAIN.search(text) else _PLAIN_SPLIT).findall(text)
+
+
 def _byte_names() -> list[str]:
     """The character that stands for each byte in the vocabulary: printable bytes stand for
     themselves, the others take the characters from 256 on."""
@@ -106,8 +114,8 @@ class BytePairs:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as little-endian 32-bit numbers end to end. A special token's
         string in a text is that token."""
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
+        if len(self._known) > _REMEMBERED:  # those learned first are the frequent ones
+            self._known = dict(islice(self._known.items(), _REMEMBERED // 2))
         split = [self._parts(text) for text in texts]
         self._learn(set(chain.from_iterable(tokens for parts in split for _, tokens in parts)))
         known = self._known.__getitem__
@@ -117,9 +125,9 @@ class BytePairs:
         """Pre-tokens between special tokens, each list with the id that stands before it."""
         parts, mark, at = [], b"", 0
         for found in self._specials.finditer(text) if self._specials else ():
-            parts.append((mark, _SPLIT.findall(text[at : found.start()])))
+            parts.append((mark, _split(text[at : found.start()])))
             mark, at = self.special[found.group()].to_bytes(4, "little"), found.end()
-        return [*parts, (mark, _SPLIT.findall(text[at:] if at else text))]
+        return [*parts, (mark, _split(text[at:] if at else text))]
 
 
 def slices(text: str, chars: int) -> Iterator[str]:

@@ -30,7 +30,7 @@ _TO_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
     for b in range(256)
 )
-_SHARD_BYTES = 16_000_000
+_SHARD_BYTES = 8_000_000
 
 
 def words_of(text: bytes | None) -> list[bytes]:

@@ -43,7 +43,7 @@ _MOST_BANDS = 24
 _BLOCK = 1000  # signatures compared with as many others in one go
 _FAMILY_BLOCK, _FAMILY_SHINGLES = 400, 400_000  # whole texts, and their shingles, likewise
 _PAIRS = 200_000
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 300_000
 _random = np.random.default_rng(20_240)
 _MASKS = _random.integers(0, 2**32, HASHES, dtype=np.uint32)
 _FACTORS = _random.integers(0, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)

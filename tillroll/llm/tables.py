@@ -55,12 +55,19 @@ def labelled_texts(
     return [r["text"] for r in rows], np.array([r[label] for r in rows], dtype=np.float64)
 
 
+def slices_by_size(batch: pa.RecordBatch, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about ``limit`` bytes in all, at least one row each."""
+    rows = max(1, int(batch.num_rows * limit / max(batch.nbytes, 1)))
+    for at in range(0, batch.num_rows, rows):
+        yield batch.slice(at, rows)
+
+
 def keep_rows(docs: DataFrame, text: str, keep: Callable[[list[bytes | None]], np.ndarray]) -> DataFrame:
     """The rows whose text ``keep`` approves, with all their columns and without a shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield batch.filter(pa.array(np.asarray(keep(texts_of(batch, text)), dtype=bool)))
+            for part in slices_by_size(batch):
+                yield part.filter(pa.array(np.asarray(keep(texts_of(part, text)), dtype=bool)))
 
     return docs.mapInArrow(run, docs.schema)

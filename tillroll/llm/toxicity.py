@@ -22,13 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import fold, keep_rows, labelled_texts, read, texts_of
+from tillroll.llm.tables import fold, keep_rows, labelled_texts, read, slices_by_size, texts_of
 
 _CHAIN = 64
 _TO_WORDS = bytes(b if chr(b).isalnum() and b < 128 or b >= 128 else 32 for b in range(256))
 _WORD = re.compile(rb"[^ ]+")
-_REMEMBERED = 500_000
-_BATCH_BYTES = 8_000_000
+_REMEMBERED = 300_000
 
 
 def _lower(text: str) -> str:
@@ -306,13 +305,6 @@ def toxic_spans(docs: DataFrame, model: ToxicSpans, doc_id: str = "doc_id", text
     return source.mapInArrow(run, f"doc_id {kind}, score double, spans array<struct<start:int,end:int>>")
 
 
-def slices_by_size(batch: pa.RecordBatch, limit: int = _BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows with about ``limit`` bytes in all, at least one row each."""
-    rows = max(1, int(batch.num_rows * limit / max(batch.nbytes, 1)))
-    for at in range(0, batch.num_rows, rows):
-        yield batch.slice(at, rows)
-
-
 def remove_toxic(docs: DataFrame, model: ToxicSpans, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, columns unchanged."""
     return keep_rows(docs, "text", lambda texts: model.score(texts)[0] < threshold)
