@@ -44,7 +44,7 @@ def rejection_reason(raw: DataFrame) -> Column:
     ts = _parsed_time(raw)
     q, p = F.col("Quantity"), F.col("UnitPrice")
     return (
-        F.when(F.col("CustomerID").isNull(), F.lit("missing_customer_id"))
+        F.when(F.col("CustomerID").isNull() | F.isnan("CustomerID"), F.lit("missing_customer_id"))
         .when(F.col("InvoiceDate").isNull(), F.lit("missing_invoice_date"))
         .when(ts.isNull(), F.lit("bad_invoice_date"))
         .when(_missing(q), F.lit("missing_quantity"))
@@ -60,7 +60,7 @@ def valid_lines(raw: DataFrame) -> DataFrame:
     ts = _parsed_time(raw)
     q, p = F.col("Quantity"), F.col("UnitPrice")
     keep = (
-        F.col("CustomerID").isNotNull() & ts.isNotNull()
+        F.col("CustomerID").isNotNull() & ~F.isnan("CustomerID") & ts.isNotNull()
         & (q > 0) & ~F.isnan(q) & (p > 0) & ~F.isnan(p)
     )
     return raw.where(keep).withColumn("InvoiceDate", ts)
@@ -163,7 +163,7 @@ def cleaning_report(raw: DataFrame, quantile: float = CAP_QUANTILE) -> DataFrame
 def report_from_stages(st: CleaningStages) -> DataFrame:
     r = st.raw
     ts = _parsed_time(r)
-    has_c = F.col("CustomerID").isNotNull()
+    has_c = F.col("CustomerID").isNotNull() & ~F.isnan("CustomerID")
     q, p = F.col("Quantity"), F.col("UnitPrice")
     q_ok = (q > 0) & ~F.isnan(q)
     p_ok = (p > 0) & ~F.isnan(p)
@@ -292,8 +292,7 @@ def approx_quantile_caps(raw: DataFrame, quantile: float = CAP_QUANTILE,
     distinct value, so it suits tables whose exact quantile would not fit one task.
     With ``accuracy`` a the rank error is at most n / a.
     """
-    st = cleaning_stages(raw, quantile)
-    return st.deduped.agg(
+    return valid_lines(raw).select(*DEDUP_KEYS).distinct().agg(
         F.percentile_approx("Quantity", quantile, accuracy).cast("double").alias("qcap"),
         F.percentile_approx("UnitPrice", quantile, accuracy).cast("double").alias("pcap"),
     )

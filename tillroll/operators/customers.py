@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import format_dates, month_ordinal, month_start, whole_days_between
+from tillroll.session import stable
 
 KPI_COLUMNS = [
     "CustomerID", "revenue", "invoices", "items", "first_purchase", "last_purchase",
@@ -78,11 +79,12 @@ def attach_cohort(clean: DataFrame) -> DataFrame:
     """Every clean line with its OrderMonth, its customer's first month (CohortMonth) and
     the 1-based month index since then.
 
-    First months come from a per-customer aggregate joined back to the lines; adaptive
-    execution splits the partition of a customer holding many lines.
+    First months come from a per-customer aggregate joined back to the lines. They are
+    stored before the join, so that adaptive execution can split the partition of a
+    customer holding many lines.
     """
     lines = clean.select("row_id", "CustomerID", month_start(F.col("InvoiceDate")).alias("OrderMonth"))
-    firsts = lines.groupBy("CustomerID").agg(F.min("OrderMonth").alias("CohortMonth"))
+    firsts = stable(lines.groupBy("CustomerID").agg(F.min("OrderMonth").alias("CohortMonth")))
     return lines.join(firsts, "CustomerID", "left").select(
         "row_id", "CustomerID", "OrderMonth", "CohortMonth",
         (month_ordinal(F.col("OrderMonth")) - month_ordinal(F.col("CohortMonth")) + 1)

@@ -322,7 +322,7 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbooks_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     run = pipeline.workbooks_to_clean(spark, _workbook_files(spark, data_dir),
-                                      output_dir(spark, "workbooks_to_clean"))
+                                      result_path(spark, data_dir, "workbooks_to_clean"))
     return spark.read.schema(CLEAN_SCHEMA).parquet(run.clean_path).select(*CLEAN_COLUMNS)
 
 
@@ -333,7 +333,7 @@ def materialize_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.export_clean_csv(spark, _clean(spark, data_dir), output_dir(spark, "clean_csv"))
+    return pipeline.export_clean_csv(spark, _clean(spark, data_dir), result_path(spark, data_dir, "clean_csv"))
 
 
 def load_clean_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,12 +371,12 @@ def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # Whole runs and their pieces
 
 def run_named_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored = analysis.save_named_sql(stable(_clean(spark, data_dir)), output_dir(spark, "named_sql"))
+    stored = analysis.save_named_sql(stable(_clean(spark, data_dir)), result_path(spark, data_dir, "named_sql"))
     return sql_reports.named_sql_long(stored)
 
 
 def analysis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.run_analysis(spark, _clean(spark, data_dir), output_dir(spark, "analysis"))
+    return analysis.run_analysis(spark, _clean(spark, data_dir), result_path(spark, data_dir, "analysis"))
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,10 @@ CSV_OPTIONS = {
 }
 
 
+# Stands for empty text while a CSV export is read; no text holds it.
+_EMPTY = "\x00empty\x00"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
     jvm = spark.sparkContext._jvm
@@ -50,7 +54,11 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CLEAN_SCHEMA).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    """The rows of a CSV export, empty text and missing values told apart."""
+    reader = spark.read.schema(CLEAN_SCHEMA).options(**CSV_OPTIONS).option("multiLine", "true")
+    rows = reader.option("emptyValue", _EMPTY).csv(path)
+    texts = [c for c, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def write_json_report(df: DataFrame, path: str) -> None:

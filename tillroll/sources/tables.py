@@ -20,13 +20,16 @@ def read_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_raw(read_table(spark, data_dir, "invoice_lines"))
 
 
-def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """A CSV folder or file with a header row, in the dialect the exports are written in.
+def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """A CSV folder or file with a header row, in the dialect the exports are written in,
+    or None when it does not exist.
 
     With no ``schema`` the column types are inferred (one extra pass over the data).
     """
-    from tillroll.sources.sinks import CSV_OPTIONS
+    from tillroll.sources.sinks import CSV_OPTIONS, path_exists
 
+    if not path_exists(spark, path):
+        return None
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
@@ -40,9 +43,9 @@ def read_json_report(spark: SparkSession, path: str, schema=None) -> DataFrame |
     if not path_exists(spark, path):
         return None
     reader = spark.read.option("allowNonNumericNumbers", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.json(path)
-    if "_corrupt_record" in df.columns:
-        df = reader.option("multiLine", "true").json(path)
-    return df
+    found = reader.json(path)
+    if "_corrupt_record" in found.columns:
+        reader = reader.option("multiLine", "true")
+    elif schema is None:
+        return found
+    return (reader if schema is None else reader.schema(schema)).json(path)

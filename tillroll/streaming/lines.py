@@ -39,10 +39,18 @@ ACCEPTED_COLUMNS = ["row_id", "InvoiceNo", "StockCode", "Description", "Quantity
                     "UnitPrice", "CustomerID", "Country", "LineTotal"]
 
 
+# Declared, since batches without an accepted line leave no file to infer it from.
+ACCEPTED_SCHEMA = (
+    "row_id bigint, InvoiceNo string, StockCode string, Description string, Quantity double, "
+    "InvoiceDate timestamp_ntz, UnitPrice double, CustomerID bigint, Country string, LineTotal double, "
+    "loaded_at timestamp_ntz, month date, batch bigint"
+)
+
+
 def _line_reason(ts) -> F.Column:
     q, p = F.col("Quantity"), F.col("UnitPrice")
     return (
-        F.when(F.col("CustomerID").isNull(), F.lit("missing_customer_id"))
+        F.when(F.col("CustomerID").isNull() | F.isnan("CustomerID"), F.lit("missing_customer_id"))
         .when(F.col("InvoiceDate").isNull(), F.lit("missing_invoice_date"))
         .when(ts.isNull(), F.lit("bad_invoice_date"))
         .when(q.isNull() | F.isnan(q), F.lit("missing_quantity"))
@@ -65,7 +73,7 @@ class LineBatchWriter:
         root = self.path("accepted")
         if not months or not path_exists(spark, root):
             return None
-        prior = spark.read.parquet(root).where(
+        prior = spark.read.schema(ACCEPTED_SCHEMA).parquet(root).where(
             (F.col("batch") < batch_id) & F.col("month").isin(months))
         return prior.select(*DEDUP_KEYS, "month")
 
@@ -181,9 +189,10 @@ def _read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def accepted_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """All lines accepted so far."""
-    schema = ("row_id bigint, InvoiceNo string, StockCode string, Description string, Quantity double, "
-              "InvoiceDate timestamp_ntz, UnitPrice double, CustomerID bigint, Country string, LineTotal double")
-    return _read_all(spark, f"{out_dir.rstrip('/')}/accepted", schema).select(*ACCEPTED_COLUMNS)
+    path = f"{out_dir.rstrip('/')}/accepted"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ACCEPTED_SCHEMA).select(*ACCEPTED_COLUMNS)
+    return spark.read.schema(ACCEPTED_SCHEMA).parquet(path).select(*ACCEPTED_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
