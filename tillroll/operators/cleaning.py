@@ -54,18 +54,20 @@ def rejection_reason(raw: DataFrame) -> Column:
     )
 
 
-def valid_lines(raw: DataFrame) -> DataFrame:
-    """Lines passing the customer, date, quantity and price checks; InvoiceDate parsed."""
+def dated_lines(raw: DataFrame) -> DataFrame:
+    """Lines passing the customer and date checks; InvoiceDate parsed."""
     raw = conform_raw(raw)
     ts = _parsed_time(raw)
-    q, p = F.col("Quantity"), F.col("UnitPrice")
-    keep = (
-        F.col("CustomerID").isNotNull() & ~F.isnan("CustomerID") & ts.isNotNull()
-        & (q > 0) & ~F.isnan(q) & (p > 0) & ~F.isnan(p)
-    )
+    keep = F.col("CustomerID").isNotNull() & ~F.isnan("CustomerID") & ts.isNotNull()
     return raw.where(keep).withColumn("InvoiceDate", ts)
 
 
+def valid_lines(raw: DataFrame) -> DataFrame:
+    """Lines passing the customer, date, quantity and price checks; InvoiceDate parsed."""
+    q, p = F.col("Quantity"), F.col("UnitPrice")
+    return dated_lines(raw).where((q > 0) & ~F.isnan(q) & (p > 0) & ~F.isnan(p))
+
+
 def dedup_keep_first(df: DataFrame, keys: list[str] = DEDUP_KEYS, order_col: str = "row_id") -> DataFrame:
     """Keep the row with the smallest ``order_col`` among rows equal in ``keys`` (nulls equal).
 

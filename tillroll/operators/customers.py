@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import format_dates, month_ordinal, month_start, whole_days_between
+from tillroll.operators.quantiles import values_at
 from tillroll.session import stable
 
 KPI_COLUMNS = [
@@ -131,3 +132,29 @@ def country_repeat_rates(clean: DataFrame) -> DataFrame:
         F.sum("revenue").alias("revenue"),
     ).select("Country", "customers", "repeat_customers",
              (F.col("repeat_customers") / F.col("customers")).alias("repeat_rate"), "revenue")
+
+
+def customer_rfm(kpis: DataFrame, groups: int = 5) -> DataFrame:
+    """Recency, frequency and money spent of every customer, each scored 1 to ``groups``.
+
+    A score is 1 + floor(groups * w / n), where w of the n customers are strictly worse, so
+    equal customers score alike. Its steps lie at fixed ranks: a customer reaches score s + 1
+    by beating the customer at rank ceil(s * n / groups). Those few values are looked up
+    exactly and compared with, which needs no ranking of all customers in one task.
+    """
+    latest = kpis.agg(F.max("last_purchase").alias("_latest"))
+    table = stable(kpis.crossJoin(F.broadcast(latest)).select(
+        "CustomerID", whole_days_between(F.col("last_purchase"), F.col("_latest")).alias("recency_days"),
+        F.col("invoices").alias("frequency"), F.round("revenue", 2).alias("monetary")))
+    better = {"recency": -F.col("recency_days"), "frequency": F.col("frequency"), "monetary": F.col("monetary")}
+    measures = table.select(*[c.cast("double").alias(m) for m, c in better.items()])
+
+    def rank(s: int):
+        return lambda n: F.floor((n * s + groups - 1) / groups) - 1
+
+    steps = values_at(measures, {f"_{m}{s}": (m, rank(s)) for m in better for s in range(1, groups)})
+    scores = [
+        sum((F.when(c > F.col(f"_{m}{s}"), 1).otherwise(0) for s in range(1, groups)), F.lit(1)).alias(f"{m}_score")
+        for m, c in better.items()]
+    return table.crossJoin(F.broadcast(steps)).select(
+        "CustomerID", "recency_days", "frequency", "monetary", *scores)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import WEEKDAYS, day_number, month_start
+from tillroll.operators.quantiles import quantile_position, values_at
+from tillroll.session import stable
 
 
 def _weekday_spine(spark) -> DataFrame:
@@ -116,3 +118,23 @@ def approx_country_customers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.sum("TotalPrice").alias("revenue"),
         F.approx_count_distinct("CustomerID", rsd).cast("double").alias("customers"),
     )
+
+
+INVOICE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95, "p99": 0.99}
+
+
+def invoice_size_distribution(clean: DataFrame) -> DataFrame:
+    """How many lines and how much value invoices have: one row per measure with the number
+    of invoices, mean, extremes and exact quantiles."""
+    invoices = stable(clean.where(F.col("InvoiceNo").isNotNull()).groupBy("InvoiceNo").agg(
+        F.count(F.lit(1)).cast("double").alias("lines"), F.sum("TotalPrice").alias("value")))
+    measures = ["lines", "value"]
+    quantiles = values_at(invoices, {
+        f"{m}_{name}": (m, quantile_position(q)) for m in measures for name, q in INVOICE_QUANTILES.items()})
+    totals = invoices.agg(F.count(F.lit(1)).alias("invoices"), *[
+        f(m).alias(f"{m}_{name}") for m in measures
+        for name, f in (("mean", F.avg), ("minimum", F.min), ("maximum", F.max))])
+    fields = ["mean", "minimum", *INVOICE_QUANTILES, "maximum"]
+    return totals.crossJoin(F.broadcast(quantiles)).select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), "invoices", *[F.col(f"{m}_{f}").alias(f) for f in fields])
+        for m in measures])))

@@ -33,6 +33,10 @@ ORACLE_FILES: dict[str, str] = {
     "cohort_counts": "operators/cohort_counts.sql",
     "monthly_active_customers": "operators/monthly_active_customers.sql",
     "country_repeat_rates": "operators/country_repeat_rates.sql",
+    "customer_rfm": "operators/customer_rfm.sql",
+    "product_catalog": "operators/product_catalog.sql",
+    "cancellation_report": "operators/cancellation_report.sql",
+    "invoice_size_distribution": "operators/invoice_size_distribution.sql",
     "order_totals": "operators/order_totals.sql",
     "sales_by_hour": "operators/sales_by_hour.sql",
     "peak_hour": "operators/peak_hour.sql",

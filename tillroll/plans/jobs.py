@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, cleaning, customers, model, sales, stats
+from tillroll.operators import baskets, cleaning, customers, model, products, sales, stats
 from tillroll.plans import analysis, pipeline, sql_reports
 from tillroll.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from tillroll.session import output_dir, stable
@@ -113,6 +113,24 @@ def country_repeat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.country_repeat_rates(_clean(spark, data_dir))
 
 
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_rfm(customers.customer_kpis(_clean(spark, data_dir)))
+
+
+# Products and invoices
+
+def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_catalog(_clean(spark, data_dir))
+
+
+def cancellation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.cancellation_report(_raw(spark, data_dir))
+
+
+def invoice_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.invoice_size_distribution(_clean(spark, data_dir))
+
+
 # Time patterns
 
 def sales_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,9 +234,13 @@ def welch_ttest_country_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Repeat-purchase model
 
+def _kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer KPIs, stored: the model jobs read them many times, the raw lines once."""
+    return stable(customers.customer_kpis(_clean(spark, data_dir)))
+
+
 def _scaled(spark: SparkSession, data_dir: str) -> DataFrame:
-    kpis = customers.customer_kpis(_clean(spark, data_dir))
-    return model.standard_scale(model.feature_label_table(kpis))
+    return model.standard_scale(model.feature_label_table(_kpis(spark, data_dir)))
 
 
 def feature_label_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +277,7 @@ def _model_dir(spark: SparkSession, data_dir: str) -> str:
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and evaluate the model; the report and coefficients are stored for scoring."""
-    run = model.repeat_purchase_model(customers.customer_kpis(_clean(spark, data_dir)))
+    run = model.repeat_purchase_model(_kpis(spark, data_dir))
     pipeline.save_model(spark, run, _model_dir(spark, data_dir))
     return run.metrics
 
@@ -265,7 +287,7 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     are stored for this source."""
     coefs = pipeline.stored_coefficients(spark, _model_dir(spark, data_dir))
     if coefs is None:
-        run = model.repeat_purchase_model(customers.customer_kpis(_clean(spark, data_dir)))
+        run = model.repeat_purchase_model(_kpis(spark, data_dir))
         pipeline.save_model(spark, run, _model_dir(spark, data_dir))
         return model.score_customers(run)
     return model.score_with(_scaled(spark, data_dir), coefs)
