@@ -130,7 +130,7 @@ def test_model_report_reads_back_as_a_stored_report(spark, data_root):
     from tillroll.plans import jobs
     from tillroll.sources import reports
     run = model.repeat_purchase_model(customers.customer_kpis(jobs._clean(spark, f"{data_root}/sf0.001")))
-    body = model.model_report(run).select(F.to_json(F.struct("*")).alias("body"))
+    body = model.model_report(run.report, run.auc).select(F.to_json(F.struct("*")).alias("body"))
     stored = body.select(F.lit(1).cast("bigint").alias("report_id"), F.lit(None).cast("timestamp_ntz").alias("run_at"),
                          F.lit("repeat_purchase_report").alias("kind"), F.lit("p").alias("path"), "body")
     parsed = {r.label: r for r in reports.parse_model_reports(stored).collect()}

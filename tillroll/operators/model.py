@@ -31,12 +31,14 @@ def feature_label_table(kpis: DataFrame, features: list[str] = FEATURES) -> Data
     return out.dropna(subset=features)
 
 
-def standard_scale(table: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+def standard_scale(table: DataFrame, features: list[str] = FEATURES,
+                   reference: DataFrame | None = None) -> DataFrame:
     """z = (x - mean) / population sd over all rows; a constant feature gives z = 0.
 
-    Means and deviations are one aggregated row, broadcast to every task.
+    Means and deviations are one aggregated row, broadcast to every task. They come from
+    ``reference`` where given, such as the rows a model was fitted on.
     """
-    moments = table.agg(*[a for f in features for a in (
+    moments = (table if reference is None else reference).agg(*[a for f in features for a in (
         F.avg(f).alias(f"_m_{f}"), F.stddev_pop(f).alias(f"_s_{f}"))])
     joined = table.crossJoin(F.broadcast(moments))
     zs = [
@@ -263,7 +265,7 @@ def repeat_purchase_model(kpis: DataFrame, seed: int = 42, test_fraction: float
     return RepeatPurchaseRun(metrics, report, auc, coefs, scaled)
 
 
-def model_report(run: RepeatPurchaseRun) -> DataFrame:
+def model_report(report: DataFrame, auc: DataFrame) -> DataFrame:
     """One row: ``classification_report`` (keys '0', '1', 'macro avg', 'weighted avg' ->
     precision, recall, f1-score, support, and 'accuracy' -> a number) and ``roc_auc``,
     in the layout of the stored model reports."""
@@ -272,11 +274,11 @@ def model_report(run: RepeatPurchaseRun) -> DataFrame:
         return F.first(F.when(m, F.struct("precision", "recall", F.col("f1_score").alias("f1-score"),
                                           "support")), ignorenulls=True).alias(label)
 
-    parts = run.report.agg(
+    parts = report.agg(
         entry("0"), entry("1"),
         F.first(F.when(F.col("label") == "accuracy", F.col("f1_score")), ignorenulls=True).alias("accuracy"),
         entry("macro avg"), entry("weighted avg"))
-    return parts.crossJoin(run.auc.select(F.col("auc").alias("roc_auc"))).select(
+    return parts.crossJoin(auc.select(F.col("auc").alias("roc_auc"))).select(
         F.struct("0", "1", "accuracy", "macro avg", "weighted avg").alias("classification_report"), "roc_auc")
 
 

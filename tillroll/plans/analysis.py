@@ -96,7 +96,7 @@ def run_analysis(spark: SparkSession, clean: DataFrame, out_dir: str,
     sql = save_named_sql(clean, out)
 
     run = model.repeat_purchase_model(stored["customer_kpis"])
-    sinks.write_json_report(model.model_report(run), f"{out}/repeat_purchase_report")
+    sinks.write_json_report(model.model_report(run.report, run.auc), f"{out}/repeat_purchase_report")
 
     test = stats.welch_ttest(stats.order_totals(clean), country_a, country_b)
     top = _records(customers.top_customers(stored["customer_kpis"]), "rank",

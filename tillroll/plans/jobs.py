@@ -8,11 +8,12 @@ the previous copy, and return it read back."""
 from __future__ import annotations
 
 import hashlib
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets, cleaning, customers, model, products, sales, stats
-from tillroll.plans import analysis, pipeline, sql_reports
+from tillroll.plans import analysis, pipeline, sql_reports, viewer
 from tillroll.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from tillroll.session import output_dir, stable
 from tillroll.sources import reports, sinks
@@ -293,6 +294,10 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score_with(_scaled(spark, data_dir), coefs)
 
 
+def purchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.purchase_forecast(_clean(spark, data_dir), result_path(spark, data_dir, "purchase_forecast"))
+
+
 # Stored run reports
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,6 +374,18 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.preview_rows(_clean(spark, data_dir))
 
 
+def viewer_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a viewer finds in a new results folder after cleaning, and again after the SQL
+    reports were exported there."""
+    out = f"{result_path(spark, data_dir, 'viewer')}/{uuid4().hex}"
+    run = pipeline.run_cleaning(_raw(spark, data_dir), out)
+    cleaned = viewer.found_artifacts(spark, out, "cleaned")
+    clean = spark.read.schema(CLEAN_SCHEMA).parquet(run.clean_path)
+    for name, report in sql_reports.run_named_sql(clean).items():
+        sinks.write_csv(report, f"{out}/sql_{name}")
+    return cleaned.unionByName(viewer.found_artifacts(spark, out, "reported"))
+
+
 # Streaming
 
 def _stream_out(spark: SparkSession, data_dir: str) -> str:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, model
+from tillroll.operators import cleaning, forecast, model
 from tillroll.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from tillroll.sources import sinks, workbooks
 
@@ -111,11 +111,45 @@ def rejected_workbooks(spark: SparkSession, run: WorkbookRun) -> DataFrame:
     return workbooks.rejected_files(spark.read.schema(workbooks.DECODED_SCHEMA).parquet(run.rejected_files_path))
 
 
+def import_workbook_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Import a folder of uploaded workbooks: store what :func:`workbooks_to_clean` stores, and
+    return per file whether it was readable, its lines, and those that survived cleaning.
+
+    A line repeated in two files survives in the file with the smaller file_id.
+    """
+    files = workbooks.read_workbook_folder(spark, folder)
+    run = workbooks_to_clean(spark, files, out_dir)
+
+    def per_file(lines: DataFrame, name: str) -> DataFrame:
+        file_id = F.expr(f"row_id div {workbooks.ROW_ID_FILE_STRIDE}").alias("file_id")
+        return lines.groupBy(file_id).agg(F.count(F.lit(1)).alias(name))
+
+    unreadable = rejected_workbooks(spark, run).select("file_id", F.lit(False).alias("readable"))
+    return (files.select("file_id").join(unreadable, "file_id", "left")
+            .join(per_file(read_ingested_lines(spark, run.raw_lines_path), "lines"), "file_id", "left")
+            .join(per_file(spark.read.schema(CLEAN_SCHEMA).parquet(run.clean_path), "clean_lines"), "file_id", "left")
+            .fillna({"readable": True, "lines": 0, "clean_lines": 0}))
+
+
+def purchase_forecast(clean: DataFrame, out_dir: str, horizon_days: int = 90) -> DataFrame:
+    """Cross-validated chance of every customer to buy within the horizon. The scores and a
+    report on them (classification report and ROC AUC, one JSON document) are stored,
+    replacing earlier ones."""
+    spark, out = clean.sparkSession, out_dir.rstrip("/")
+    table = forecast.forecast_table(clean, horizon_days)
+    scores = save_result(spark, forecast.cross_validated_scores(table), f"{out}/scores")
+    scored = scores.where(F.col("probability").isNotNull()).withColumn(
+        "prediction", (F.col("probability") > 0.5).cast("int"))
+    report = model.model_report(model.classification_report(scored), model.roc_auc(scored))
+    sinks.write_json_report(report, f"{out}/report")
+    return scores
+
+
 def save_model(spark: SparkSession, run: model.RepeatPurchaseRun, out_dir: str) -> str:
     """Store the model report (one JSON document) and the fitted coefficients, each
     replacing the previous one; returns the coefficients path."""
     out = out_dir.rstrip("/")
-    sinks.write_json_report(model.model_report(run), f"{out}/repeat_purchase_report")
+    sinks.write_json_report(model.model_report(run.report, run.auc), f"{out}/repeat_purchase_report")
     coef_path = f"{out}/coefficients"
     sinks.write_table(model.coefficients_frame(spark, run.coefficients).coalesce(1), coef_path)
     return coef_path
