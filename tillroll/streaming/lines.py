@@ -7,18 +7,19 @@ is handled in ``foreachBatch``:
 * among lines equal in the dedup key the first to arrive (loaded_at, then row_id) is
   accepted, both inside the batch and against lines accepted by earlier batches, so a
   line arriving weeks late is still checked and kept;
-* the accepted lines, the month deltas (revenue, lines) and the customer deltas
-  (revenue, lines, first/last purchase, invoice numbers) are written under
-  ``batch=<id>`` folders.
+* the accepted lines go to a table in ``batch=<id>`` folders;
+* the month and customer tables (:class:`RunningTable`) take in the batch's rows.
 
-Every write of batch N replaces only batch N's folders, so a batch replayed after a
-stop rewrites the same rows: nothing is lost or counted twice. The streaming checkpoint
-records which input files each batch consumed. Current totals are the sum of the deltas.
+Every write of batch N replaces only batch N's folders and reads only earlier ones, so a
+batch replayed after a stop rewrites the same rows: nothing is lost or counted twice. The
+streaming checkpoint records which input files each batch consumed.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.calendar import month_start, parse_invoice_time
 from tillroll.functions.text import standardize_country
 from tillroll.operators.cleaning import DEDUP_KEYS
-from tillroll.sources.sinks import path_exists
+from tillroll.sources.sinks import is_complete, path_exists
 
 STREAM_SCHEMA = (
     "row_id bigint, InvoiceNo string, StockCode string, Description string, Quantity double, "
@@ -43,10 +44,71 @@ ACCEPTED_COLUMNS = ["row_id", "InvoiceNo", "StockCode", "Description", "Quantity
 ACCEPTED_SCHEMA = (
     "row_id bigint, InvoiceNo string, StockCode string, Description string, Quantity double, "
     "InvoiceDate timestamp_ntz, UnitPrice double, CustomerID bigint, Country string, LineTotal double, "
-    "loaded_at timestamp_ntz, month date, batch bigint"
+    "loaded_at timestamp_ntz, day date, month date, batch bigint"
 )
 
 
+@dataclass(frozen=True)
+class RunningTable:
+    """A table of current values that every batch updates, merged when it is read.
+
+    Batch ids from 0 are numbered from 1. Part n holds the merged rows of the last ``n & -n``
+    batches up to n, so a batch rewrites half of all history only when n is a power of two, and
+    the current table is merged from at most log2(n) + 1 parts, however long the stream runs.
+    """
+
+    name: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+
+    @staticmethod
+    def parts(after: int, last: int) -> list[int]:
+        """The parts that together hold batches ``after + 1`` to ``last``."""
+        found = []
+        while last > after:
+            found.append(last)
+            last -= last & -last
+        return found
+
+    def path(self, out: str, part: int) -> str:
+        return f"{out}/{self.name}/part={part}"
+
+    def update(self, out: str, batch_id: int, rows: DataFrame) -> None:
+        """Take in the rows of a batch, replacing what an earlier try of it wrote."""
+        part = batch_id + 1
+        earlier = self.parts(part - (part & -part), part - 1)
+        if earlier:
+            rows = rows.unionByName(self._read(rows.sparkSession, out, earlier))
+        self.merge(rows).write.mode("overwrite").parquet(self.path(out, part))
+
+    def current(self, spark: SparkSession, out: str, batches: int) -> DataFrame:
+        """The table after the first ``batches`` batches."""
+        if not batches:
+            return spark.createDataFrame([], self.schema)
+        return self.merge(self._read(spark, out, self.parts(0, batches)))
+
+    def _read(self, spark: SparkSession, out: str, parts: list[int]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*[self.path(out, p) for p in parts])
+
+
+def _sum_months(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("month_start").agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
+
+
+def _sum_customers(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("CustomerID").agg(
+        F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"),
+        F.min("first_purchase").alias("first_purchase"), F.max("last_purchase").alias("last_purchase"))
+
+
+MONTHS = RunningTable("months", "month_start date, revenue double, lines bigint", _sum_months)
+CUSTOMERS = RunningTable(
+    "customers", "CustomerID bigint, revenue double, lines bigint, first_purchase timestamp_ntz, "
+    "last_purchase timestamp_ntz", _sum_customers)
+# Written last: a batch counts as taken in once its part of this table is complete.
+INVOICES = RunningTable("invoices", "CustomerID bigint, InvoiceNo string", DataFrame.distinct)
+
+
 def _line_reason(ts) -> F.Column:
     q, p = F.col("Quantity"), F.col("UnitPrice")
     return (
@@ -69,12 +131,15 @@ class LineBatchWriter:
     def path(self, table: str, batch_id: int | None = None) -> str:
         return f"{self.out}/{table}" + ("" if batch_id is None else f"/batch={batch_id}")
 
-    def _prior_accepted_keys(self, spark: SparkSession, batch_id: int, months: list) -> DataFrame | None:
+    def _prior_accepted_keys(self, spark: SparkSession, batch_id: int, days: list) -> DataFrame | None:
+        """Keys accepted earlier on the given days. Months are folders, and files are sorted
+        by day, so that other days are mostly skipped."""
         root = self.path("accepted")
-        if not months or not path_exists(spark, root):
+        if not days or not path_exists(spark, root):
             return None
+        months = sorted({d.replace(day=1) for d in days})
         prior = spark.read.schema(ACCEPTED_SCHEMA).parquet(root).where(
-            (F.col("batch") < batch_id) & F.col("month").isin(months))
+            (F.col("batch") < batch_id) & F.col("month").isin(months) & F.col("day").isin(days))
         return prior.select(*DEDUP_KEYS, "month")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -91,14 +156,15 @@ class LineBatchWriter:
         valid = (checked.where(F.col("reason").isNull())
                  .withColumn("_raw_date", F.col("InvoiceDate"))
                  .withColumn("InvoiceDate", F.col("_ts"))
+                 .withColumn("day", F.to_date("_ts"))
                  .withColumn("month", month_start(F.col("_ts"))))
         w = Window.partitionBy(*DEDUP_KEYS).orderBy("loaded_at", "row_id")
         firsts = valid.withColumn("_rn", F.row_number().over(w))
         in_batch_dups = firsts.where(F.col("_rn") > 1)
         candidates = firsts.where(F.col("_rn") == 1)
 
-        months = [r[0] for r in candidates.select("month").distinct().collect()]
-        prior = self._prior_accepted_keys(spark, batch_id, months)
+        days = [r[0] for r in candidates.select("day").distinct().collect()]
+        prior = self._prior_accepted_keys(spark, batch_id, days)
         if prior is not None:
             cond = reduce(lambda a, b: a & b,
                           [candidates[k].eqNullSafe(prior[k]) for k in DEDUP_KEYS]) & (
@@ -114,7 +180,7 @@ class LineBatchWriter:
             "UnitPrice", F.col("CustomerID").cast("bigint").alias("CustomerID"),
             standardize_country(F.col("Country")).alias("Country"),
             (F.col("Quantity") * F.col("UnitPrice")).alias("LineTotal"),
-            "loaded_at", "month",
+            "loaded_at", "day", "month",
         ).persist()
         try:
             raw_cols = [c for c in checked.columns if c not in ("_ts", "reason")]
@@ -124,25 +190,28 @@ class LineBatchWriter:
                         .unionByName(in_batch_dups.select(*dup_cols, F.lit("duplicate").alias("reason")))
                         .unionByName(late_dups.select(*dup_cols, F.lit("duplicate").alias("reason"))))
             rejected.write.mode("overwrite").parquet(self.path("quarantine", batch_id))
-            accepted.write.mode("overwrite").partitionBy("month").parquet(self.path("accepted", batch_id))
-            (accepted.groupBy(F.col("month").alias("month_start"))
-             .agg(F.sum("LineTotal").alias("revenue"), F.count(F.lit(1)).alias("lines"))
-             .write.mode("overwrite").parquet(self.path("month_deltas", batch_id)))
-            (accepted.groupBy("CustomerID")
-             .agg(F.sum("LineTotal").alias("revenue"), F.count(F.lit(1)).alias("lines"),
-                  F.min("InvoiceDate").alias("first_purchase"), F.max("InvoiceDate").alias("last_purchase"))
-             .write.mode("overwrite").parquet(self.path("customer_deltas", batch_id)))
-            (accepted.where(F.col("InvoiceNo").isNotNull()).select("CustomerID", "InvoiceNo").distinct()
-             .write.mode("overwrite").parquet(self.path("customer_invoices", batch_id)))
+            (accepted.sortWithinPartitions("month", "day")
+             .write.mode("overwrite").partitionBy("month").parquet(self.path("accepted", batch_id)))
+            one, value = F.lit(1).cast("bigint").alias("lines"), F.col("LineTotal").alias("revenue")
+            MONTHS.update(self.out, batch_id, accepted.select(F.col("month").alias("month_start"), value, one))
+            CUSTOMERS.update(self.out, batch_id, accepted.select(
+                "CustomerID", value, one, F.col("InvoiceDate").alias("first_purchase"),
+                F.col("InvoiceDate").alias("last_purchase")))
+            INVOICES.update(self.out, batch_id, accepted.where(F.col("InvoiceNo").isNotNull())
+                            .select("CustomerID", "InvoiceNo"))
         finally:
             accepted.unpersist()
 
 
 def start_line_stream(spark: SparkSession, source: str, out_dir: str,
                       checkpoint: str | None = None, available_now: bool = True,
-                      max_files_per_trigger: int | None = None,
+                      max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = 20 * 2**30,
                       processing_time: str | None = None) -> StreamingQuery:
-    """Start the stream over the invoice line files at ``source`` (a folder, or one file)."""
+    """Start the stream over the invoice line files at ``source`` (a folder, or one file).
+
+    A backlog is worked off in batches of ``max_files_per_trigger`` files, or else of about
+    ``max_bytes_per_trigger``.
+    """
     reader = spark.readStream.schema(STREAM_SCHEMA)
     if _is_file(spark, source):
         # One file: watch its folder for files of that name only.
@@ -150,6 +219,8 @@ def start_line_stream(spark: SparkSession, source: str, out_dir: str,
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     lines = reader.parquet(source)
     writer = LineBatchWriter(out_dir)
     w = (lines.writeStream.foreachBatch(writer)
@@ -199,24 +270,26 @@ def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return _read_all(spark, f"{out_dir.rstrip('/')}/quarantine", "row_id bigint, reason string")
 
 
+def batches_taken_in(spark: SparkSession, out_dir: str) -> int:
+    """How many batches the running tables fully hold."""
+    out = out_dir.rstrip("/")
+    if not path_exists(spark, f"{out}/{INVOICES.name}"):
+        return 0
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out}/{INVOICES.name}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = sorted((int(f.getPath().getName().removeprefix("part=")) for f in fs.listStatus(folder)), reverse=True)
+    return next((p for p in parts if is_complete(spark, INVOICES.path(out, p))), 0)
+
+
 def monthly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current monthly revenue: the sum of every batch's month deltas."""
-    d = _read_all(spark, f"{out_dir.rstrip('/')}/month_deltas", "month_start date, revenue double, lines bigint")
-    return d.groupBy("month_start").agg(F.sum("revenue").alias("revenue"),
-                                        F.sum("lines").cast("bigint").alias("lines"))
+    """Current revenue and lines of every month."""
+    return MONTHS.current(spark, out_dir.rstrip("/"), batches_taken_in(spark, out_dir))
 
 
 def customer_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current per-customer totals from the customer deltas and invoice numbers."""
-    out = out_dir.rstrip("/")
-    d = _read_all(spark, f"{out}/customer_deltas",
-                  "CustomerID bigint, revenue double, lines bigint, first_purchase timestamp_ntz, "
-                  "last_purchase timestamp_ntz")
-    inv = _read_all(spark, f"{out}/customer_invoices", "CustomerID bigint, InvoiceNo string")
-    totals = d.groupBy("CustomerID").agg(
-        F.sum("revenue").alias("revenue"), F.sum("lines").cast("bigint").alias("lines"),
-        F.min("first_purchase").alias("first_purchase"), F.max("last_purchase").alias("last_purchase"))
-    invoices = inv.groupBy("CustomerID").agg(F.count_distinct("InvoiceNo").alias("invoices"))
-    return totals.join(invoices, "CustomerID", "left").select(
+    """Current totals of every customer."""
+    out, batches = out_dir.rstrip("/"), batches_taken_in(spark, out_dir)
+    invoices = INVOICES.current(spark, out, batches).groupBy("CustomerID").agg(F.count(F.lit(1)).alias("invoices"))
+    return CUSTOMERS.current(spark, out, batches).join(invoices, "CustomerID", "left").select(
         "CustomerID", "revenue", F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices"),
         "lines", "first_purchase", "last_purchase")
