@@ -53,6 +53,16 @@ def test_database_load_replaces_table(spark):
     assert sorted(back.collect()) == sorted(clean.collect())
 
 
+def test_database_load_uses_credentials_and_reads_in_ranges(spark, data_root):
+    from tillroll.plans import jobs
+    url = "jdbc:derby:memory:tillroll_login;create=true"
+    login = {"user": "sales", "password": "made-up"}
+    back = jobs.load_clean_to_database(spark, f"{data_root}/odd", url, login)
+    assert back.rdd.getNumPartitions() > 1
+    # Derby keeps a user's tables in a schema of the user's name.
+    assert sinks.read_jdbc(spark, url, "SALES.retail_cleaned").count() == back.count() > 0
+
+
 def test_preview_positions(spark):
     clean = cleaning.clean_transactions(spark.createDataFrame(ODD_TEXT, RAW_DDL))
     got = pipeline.preview_rows(clean, 2).collect()

@@ -363,11 +363,13 @@ def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.export_clean_csv(spark, _clean(spark, data_dir), result_path(spark, data_dir, "clean_csv"))
 
 
-def load_clean_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads into the database named by ``spark.tillroll.jdbc.url``; without that setting,
-    an in-process Derby database private to this application."""
-    url = spark.conf.get("spark.tillroll.jdbc.url", None) or "jdbc:derby:memory:tillroll;create=true"
-    return pipeline.load_clean_to_database(spark, _clean(spark, data_dir), url)
+def load_clean_to_database(spark: SparkSession, data_dir: str, url: str | None = None,
+                           properties: dict[str, str] | None = None) -> DataFrame:
+    """Loads into the database at ``url``, or else the one named by
+    ``spark.tillroll.jdbc.url``; without either, an in-process Derby database private to this
+    application. ``properties`` are the connection's, such as user and password."""
+    url = url or spark.conf.get("spark.tillroll.jdbc.url", None) or "jdbc:derby:memory:tillroll;create=true"
+    return pipeline.load_clean_to_database(spark, _clean(spark, data_dir), url, properties=properties)
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, forecast, model
 from tillroll.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
+from tillroll.session import stable
 from tillroll.sources import sinks, workbooks
 
 CLEAN_TABLE = "retail_cleaned"
@@ -38,8 +39,11 @@ def export_clean_csv(spark: SparkSession, clean: DataFrame, path: str) -> DataFr
 def load_clean_to_database(spark: SparkSession, clean: DataFrame, url: str,
                            table: str = CLEAN_TABLE, properties: dict | None = None) -> DataFrame:
     """Drop and recreate ``table`` with the clean lines (no index column) and read it back."""
-    sinks.write_jdbc_replace(clean.select(*CLEAN_COLUMNS), url, table, properties)
-    return sinks.conform_to(sinks.read_jdbc(spark, url, table, properties), CLEAN_SCHEMA)
+    clean = stable(clean.select(*CLEAN_COLUMNS))
+    sinks.write_jdbc_replace(clean, url, table, properties)
+    low, high = clean.agg(F.min("row_id"), F.max("row_id")).first()
+    back = sinks.read_jdbc(spark, url, table, properties, None if low is None else (low, high))
+    return sinks.conform_to(back, CLEAN_SCHEMA)
 
 
 def preview_rows(clean: DataFrame, n: int = 25) -> DataFrame:

@@ -72,9 +72,16 @@ def write_jdbc_replace(df: DataFrame, url: str, table: str, properties: dict | N
     df.write.mode("overwrite").option("truncate", "false").jdbc(url, table, properties=props)
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+              row_ids: tuple[int, int] | None = None, connections: int = 8) -> DataFrame:
+    """A database table; with the smallest and largest ``row_ids`` it is read in ranges of
+    row_id over several connections instead of by a single task."""
+    reader = spark.read.option("preferTimestampNTZ", "true")
     props = dict(properties or {})
-    return spark.read.option("preferTimestampNTZ", "true").jdbc(url, table, properties=props)
+    if row_ids is None:
+        return reader.jdbc(url, table, properties=props)
+    return reader.jdbc(url, table, column="row_id", lowerBound=row_ids[0], upperBound=row_ids[1] + 1,
+                       numPartitions=connections, properties=props)
 
 
 def conform_to(df: DataFrame, schema) -> DataFrame:
