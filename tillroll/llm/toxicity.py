@@ -166,7 +166,7 @@ class ToxicSpans:
         x = np.stack([np.ones(len(toxic)), np.array(evidence)])
         theta, weight = np.array([self.level, self.slope]), np.where(toxic > 0, 1.0, clean_weight)
         for _ in range(25):
-            chance = 1 / (1 + np.exp(-theta @ x))
+            chance = 1 / (1 + np.exp(np.clip(-theta @ x, -500, 500)))
             slope = x @ (weight * (toxic - chance)) - 0.1 * (theta - [-4.0, 2.0])
             theta += np.linalg.solve((x * weight * chance * (1 - chance)) @ x.T + 0.1 * np.eye(2), slope)
         if theta[1] > 0:
