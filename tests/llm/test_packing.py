@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillroll.llm import packing
 from tillroll.llm.tables import read
 
@@ -42,6 +43,21 @@ def test_documents_are_packed_whole(spark, data_root):
     assert check(docs, packing.pack_documents(docs, VOCABULARY)) > 0.98
 
 
+def test_sequences_hold_their_tokens(spark, data_root):
+    """The packed rows alone give back every sequence and every document's text."""
+    docs = read(spark, f"{data_root}/sf0.001", "documents").where("text is not null")
+    rows = corpus_pipeline.pack(spark, docs, f"{data_root}/sf0.001").collect()
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    texts = {}
+    for r in sorted(rows, key=lambda r: r["start"]):
+        assert len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"]
+        texts[r["doc_id"]] = texts.get(r["doc_id"], b"") + r["ids"]
+    for row in docs.collect():
+        ids = np.frombuffer(texts.pop(row["doc_id"]), dtype="<u4").tolist()
+        assert ids == [*tokenizer.encode(row["text"], add_special_tokens=False).ids, 1]
+    assert not texts
+
+
 def test_odd_rows(spark):
     texts = [None, "", "a", "a", "word " * 30_000, "<|endoftext|> in text", "é\x00 \n\n  x"]
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, length string")

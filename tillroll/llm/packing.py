@@ -28,7 +28,7 @@ from tillroll.llm.tables import read, texts_of
 from tillroll.session import stable
 
 _PIECE = "start long, length long, ids_crc32 long, doc_tokens long"
-_BUCKET_ROWS = 100_000
+_BUCKET_ROWS, _BUCKET_TOKENS = 100_000, 4_000_000  # pieces ranked by one task, which hold their ids
 
 
 def token_pieces(
@@ -158,7 +158,8 @@ def pack(pieces: DataFrame, window: int = 2048) -> DataFrame:
         plan(histogram, window), "length long, first_rank long, pieces long, first_sequence long, offset long"
     )
     # A frequent length is ranked in several buckets, whose sizes then give their offsets.
-    buckets = F.lit([int(n) for n in histogram // _BUCKET_ROWS + 1])
+    rows = np.minimum(_BUCKET_ROWS, _BUCKET_TOKENS // np.maximum(np.arange(window + 1), 1) + 1)
+    buckets = F.lit([int(n) for n in histogram // rows + 1])
     dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "start"), F.get(buckets, F.col("length").cast("int"))))
     sizes = dealt.groupBy("length", "bucket").count()
     before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -173,13 +174,17 @@ def pack(pieces: DataFrame, window: int = 2048) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, window: int = 2048) -> DataFrame:
-    """Cut, tokenise and pack the texts of ``docs``."""
-    return pack(stable(token_pieces(docs, vocabulary, window)), window)
+def pack_documents(docs: DataFrame, vocabulary: str, window: int = 2048, ids: bool = True) -> DataFrame:
+    """Cut, tokenise and pack the texts of ``docs``. The column ``ids`` holds each piece's
+    tokens as little-endian 32-bit numbers, so that a sequence is the ids of its pieces in
+    order of offset; without ``ids`` only the places are returned."""
+    return pack(stable(token_pieces(docs, vocabulary, window, ids=ids)), window)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Every document's pieces with their places in sequences of 2048 tokens.
-    ``tokenizers`` is the folder of vocabulary files, by default ``$TOKENIZER_DIR``."""
+    """Every document's pieces with their places in sequences of 2048 tokens, and the crc32
+    of the ids that stand there. ``tokenizers`` is the folder of vocabulary files, by default
+    ``$TOKENIZER_DIR``."""
     path = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
-    return pack_documents(read(spark, folder, "documents"), path)
+    packed = pack_documents(read(spark, folder, "documents"), path)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
