@@ -43,6 +43,27 @@ def test_odd_rows(spark, model):
     assert main_text.extract(rows.limit(0), main_text.learn(rows.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize(("markup", "inside"), [
+    ('<svg class="icon"/>', ""), ("<svg><path d='M0 0'/><svg><g/></svg><text>Up</text><text>down</text></svg>", "Up down"), ("<svg><path>", ""),
+    ("<math/>", ""), ("<math><mi>x</mi><mo>=</mo><mn>1</mn></math>", "x = 1"), ("<object data='a.pdf'/>", ""), ("<noscript/>", ""),
+    ('<script src="a.js"/>', ""), ("<script/>", ""), ("<style />", ""), ("<iframe src='a'/>", ""), ("<template/>", ""), ("<textarea/>", ""),
+    ("<script src=/a/>no()</script>", ""), ("<iframe srcdoc='<br />'>no</iframe>", ""), ("<textarea>no</textarea>", ""), ("<template><p>no</p></template>", ""),
+])
+def test_text_around_other_elements_stays(model, markup, inside):
+    first, last = "The river rose again in the night.", "By noon the old bridge was closed."
+    line, apart = f"<article><p>{first} {markup} {last}</p></article>", f"<article><p>{first}</p>{markup}<p>{last}</p></article>"
+    found = main_text.main_texts(main_text.PageBlocks(), model, [line, apart])
+    assert found[0].split() == found[1].split() == f"{first} {inside} {last}".split()
+    assert "\n" not in found[0]
+
+
+@pytest.mark.parametrize("tag", ["object", "noscript"])
+def test_text_in_place_of_media_is_a_block(model, tag):
+    page = f"<article><p>The river rose again in the night.</p><{tag}><p>A map shows the flooded streets of the town.</p></{tag}><p>By noon the bridge was closed.</p></article>"
+    found = main_text.main_texts(main_text.PageBlocks(), model, [page])[0]
+    assert found == "The river rose again in the night.\nA map shows the flooded streets of the town.\nBy noon the bridge was closed."
+
+
 def test_slopes_equal_differences():
     model, pick = main_text.BlockLabeller(), np.random.default_rng(0)
     model.weights = [w.astype(np.float64) for w in model.weights]

@@ -12,6 +12,9 @@ names that pages usually give to their parts, so that other layouts are known to
 
 Character references are decoded, white space within a block becomes one space, and the main
 blocks are joined in page order by line breaks. Null and empty pages have an empty text.
+Only comments and what scripts, styles, templates, inline frames and input fields hold are no
+text of the page. Drawings and formulas belong to the line they stand in, their parts set off
+by spaces. An element that closes itself is empty.
 """
 
 from __future__ import annotations
@@ -30,8 +33,13 @@ from tillroll.llm.tables import read, texts_of
 
 # Elements that belong to the line they stand in; all others part blocks.
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark noscript object q rp rt ruby s samp "
+    "small span strike strong sub sup time tt u var wbr".split()
+)
+_DRAWN = frozenset(["svg", "math"])  # what they hold stays in the line, up to one of these:
+_NOT_DRAWN = frozenset(
+    "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "head header hr html li main nav ol p pre section table tbody td th tr ul".split()
 )
 _VOID = frozenset("area base col embed hr input link meta param source track".split())
 _ENDS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}, "option": {"select"}}
@@ -50,13 +58,15 @@ _APART = {
 }
 _FURNITURE = frozenset(n for names in _APART.values() for n in names) - {"top", "more", "text", "message", "reader", "links", "brand", "legal", "bottom"}
 
+_ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|svg|math|iframe|object|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>"""
+    r"|<(script|style|template|iframe|textarea)(?:/>|(?=[\s/>])" + _ATTRIBUTES + r""">(?:(?<=[\s"']/>)|.*?(?:</\1\s*>|\Z)))"""
+    r"|<(/?)([a-z][^\s/>]*)(" + _ATTRIBUTES + ")>"
     r"|<[!?/][^>]*>|<[a-z/!?][^>]*\Z",
     re.DOTALL | re.IGNORECASE,
 )
+_EMPTY = re.compile(r"""(?:^|[\s"'])/\Z""")  # else the slash ends a value, as in href=/news/
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -113,7 +123,8 @@ class PageBlocks:
         pieces: list[str] = []
         stack: list[tuple[str, int]] = [("", 0)]
         at = linked = 0
-        link = False
+        link = apart = False
+        drawn = 0
 
         def flush() -> None:
             nonlocal linked
@@ -127,15 +138,24 @@ class PageBlocks:
         for found in _MARKUP.finditer(html):
             start = found.start()
             if start > at:
+                if drawn:
+                    pieces.append(" " * apart)
+                    apart = True
                 pieces.append(html[at:start])
                 linked += link * (start - at)
             at = found.end()
             if not found[3]:
                 continue
-            tag, closes = found[3].lower(), bool(found[2])
-            if tag in _INLINE:
+            tag, closes, empty = found[3].lower(), bool(found[2]), _EMPTY.search(found[4]) is not None
+            if tag in _DRAWN:
+                apart = apart and drawn > closes
+                drawn = max(0, drawn - 1) if closes else drawn + (not empty)
+                continue
+            if tag in _NOT_DRAWN:
+                drawn = 0
+            if tag in _INLINE or drawn:
                 if tag == "a":
-                    link = not closes
+                    link = not closes and not empty
                 elif tag == "br":
                     pieces.append(" ")
                 continue
@@ -155,7 +175,7 @@ class PageBlocks:
                     if stack[k][0] == tag or tag in ("dt", "dd", "td", "th") and stack[k][0] in ("dt", "dd", "td", "th"):
                         del stack[k:]
                         break
-            if tag not in _VOID:
+            if tag not in _VOID and not empty:
                 stack.append((tag, self.paths.below(stack[-1][1], tag, found[4])))
         pieces.append(html[at:])
         flush()
