@@ -77,3 +77,14 @@ def test_estimates_are_corrected_for_chance():
             errors.append(nd.estimated(low[:1], low[1:])[0] - similarity)
         assert abs(np.mean(errors)) < 0.03
         assert np.abs(errors).max() < 0.16
+
+
+@pytest.mark.parametrize(("shingle", "similarity"), [(3, 0.85), (5, 0.8)])
+def test_signatures_keep_short_texts_near_the_threshold(shingle, similarity):
+    """Texts of eight words and the same with a ninth, as alike as the threshold asks."""
+    shingles, pick = nd.Shingles(shingle), np.random.default_rng(2)
+    words = pick.integers(0, 10**9, (20_000, 9)).astype(str).tolist()
+    one = nd.minima(list(shingles.sets([" ".join(w[:8]).encode() for w in words])))
+    other = nd.minima(list(shingles.sets([" ".join(w).encode() for w in words])))
+    estimates = nd.estimated(nd.packed(one).view(np.uint64), nd.packed(other).view(np.uint64))
+    assert (estimates < nd.possible(similarity)).mean() < 3e-4

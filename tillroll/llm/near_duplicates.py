@@ -4,7 +4,7 @@ A document is the set of its distinct shingles (runs of ``shingle`` words; a sho
 one shingle). Documents with equal sets are one *text*; what follows looks at texts only, so
 thousands of exact copies cost as much as one.
 
-1. Of ``HASHES`` minima over a text's shingles, only the two low bits are kept and packed
+1. Of ``HASHES`` minima over a text's shingles, only two mixed bits are kept and packed
    into a signature. Full minima, several at a time, name the buckets of the candidate bands.
 2. Texts that share a bucket are compared by counting equal bits of their signatures. The
    count is corrected for the chance that bits of unequal minima agree. Texts that may be
@@ -13,8 +13,9 @@ thousands of exact copies cost as much as one.
 
 A bucket or family of any size is dealt out as blocks of a bounded number of members, every
 pair of blocks to a task of its own, and a task returns one row per member, not per pair.
-So no pair is left out and none is written. The bands miss a pair that is exactly at the
-threshold once in ten thousand times, and more similar pairs far more rarely.
+So no pair is left out and none is written. The bands and the signatures each miss a pair
+that is exactly at the threshold about once in ten thousand times, and more similar pairs far
+more rarely.
 
 Words are what ASCII white space parts, with A-Z in lower case. Texts that are null or have
 no words, and rows without an id, are linked with nothing. Rows that repeat an id count as
@@ -47,6 +48,7 @@ _KNOWN_WORDS = 300_000
 _random = np.random.default_rng(20_240)
 _MASKS = _random.integers(0, 2**32, HASHES, dtype=np.uint32)
 _FACTORS = _random.integers(0, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)
+_MIX = np.uint32(0x9E3779B1)
 _STEPS = _random.integers(0, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -117,9 +119,10 @@ def minima(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def packed(minima: np.ndarray) -> np.ndarray:
-    """The two low bits of every minimum, four to a byte."""
-    low = (minima & 3).astype(np.uint8).reshape(len(minima), HASHES // 4, 4)
-    return low[:, :, 0] | low[:, :, 1] << 2 | low[:, :, 2] << 4 | low[:, :, 3] << 6
+    """Two bits of every minimum, four to a byte. They depend on the whole minimum: its own
+    low bits agree for two shingles under all hashes or under none."""
+    two = (minima * _MIX >> np.uint32(30)).astype(np.uint8).reshape(len(minima), HASHES // 4, 4)
+    return two[:, :, 0] | two[:, :, 1] << 2 | two[:, :, 2] << 4 | two[:, :, 3] << 6
 
 
 def buckets(minima: np.ndarray, bands: int, rows: int) -> np.ndarray:
