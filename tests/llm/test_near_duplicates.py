@@ -1,11 +1,13 @@
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.llm import near_duplicates as nd
-from tillroll.llm.tables import read
+from tillroll.llm.tables import likely_among, read
 
 
 def brute_force(rows, shingle, percent):
@@ -88,3 +90,27 @@ def test_signatures_keep_short_texts_near_the_threshold(shingle, similarity):
     other = nd.minima(list(shingles.sets([" ".join(w).encode() for w in words])))
     estimates = nd.estimated(nd.packed(one).view(np.uint64), nd.packed(other).view(np.uint64))
     assert (estimates < nd.possible(similarity)).mean() < 3e-4
+
+
+def test_crowds_of_copies_take_little_memory():
+    """Three buckets of 2000 equal signatures each, as one task may get them."""
+    signature = np.random.default_rng(1).bytes(nd.HASHES // 4)
+    table = pa.table({"part": np.repeat([1, 2, 3], 2000), "signature": [signature] * 6000})
+    tracemalloc.start()
+    labels = nd._alike_by_signature(table, 0.7)
+    assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    tracemalloc.stop()
+    assert labels.tolist() == np.repeat([0, 2000, 4000], 2000).tolist()
+
+
+def test_links_through_others_are_merged():
+    """A chain, of which only neighbours are linked, in any order."""
+    order = np.random.default_rng(2).permutation(999)
+    assert set(nd._merged(np.arange(1000), order + 1, order).tolist()) == {0}
+
+
+def test_only_candidates_are_shuffled(spark):
+    rows = spark.range(20_000).selectExpr("id", "uuid() AS text").union(spark.sql("SELECT null, 'none'"))
+    wanted = spark.range(0, 20_000, 100)
+    found = {r["id"] for r in likely_among(rows, wanted, "id").collect()}
+    assert found >= set(range(0, 20_000, 100)) and len(found) < 400

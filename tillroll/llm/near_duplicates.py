@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
-from tillroll.llm.tables import read, texts_of
+from tillroll.llm.tables import likely_among, read, texts_of
 from tillroll.session import stable
 
 HASHES = 256
@@ -43,7 +43,7 @@ _MISSED = 1e-4  # share of pairs at the threshold that no band may catch
 _MOST_BANDS = 24
 _BLOCK = 1000  # signatures compared with as many others in one go
 _FAMILY_BLOCK, _FAMILY_SHINGLES = 400, 400_000  # whole texts, and their shingles, likewise
-_PAIRS = 200_000
+_PAIRS = 50_000
 _KNOWN_WORDS = 300_000
 _random = np.random.default_rng(20_240)
 _MASKS = _random.integers(0, 2**32, HASHES, dtype=np.uint32)
@@ -164,45 +164,49 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _joined(size: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """For each of ``size`` rows the first row that it is linked with through ``pairs``."""
-    label = np.arange(size)
-    links = [np.stack(p) for p in pairs if len(p[0])]
-    if links:
-        one, other = np.concatenate(links, axis=1)
-        while (label[one] != label[other]).any():
-            low = np.minimum(label[one], label[other])
-            before = label.copy()
-            np.minimum.at(label, before[one], low)
-            np.minimum.at(label, before[other], low)
-            label = label[label]
+def _merged(label: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The labels of all rows once ``one`` and ``other`` are linked pairwise: every row has the
+    first row that it is linked with, directly or through others."""
+    while (apart := label[one] != label[other]).any():
+        one, other = one[apart], other[apart]
+        np.minimum.at(label, np.maximum(label[one], label[other]), np.minimum(label[one], label[other]))
+        while ((ahead := label[label]) != label).any():
+            label = ahead
     return label
 
 
 def _alike_by_signature(table: pa.Table, least: float) -> np.ndarray:
-    """``_joined`` rows of equal ``part`` whose estimate is at least ``least``."""
+    """Labels of the rows, where rows of equal ``part`` are linked if their estimate is at
+    least ``least``. Links are merged as they are found, so only ``_PAIRS`` pairs are held."""
     part = table["part"].to_numpy()
     signature = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint64).reshape(len(part), -1)
     first = np.searchsorted(part, part)
+    label = np.arange(len(part))
+
+    def compared(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        apart = label[one] != label[other]
+        one, other = one[apart], other[apart]
+        alike = estimated(signature[one], signature[other]) >= least
+        return _merged(label, one[alike], other[alike])
+
+    # A crowd of copies is joined through its first row, which leaves few pairs to compare.
+    for at in range(0, len(part), _PAIRS):
+        rows = np.arange(at, min(at + _PAIRS, len(part)))
+        label = compared(rows, first[rows])
     before = np.arange(len(part)) - first  # partners of each row: those before it in its part
     ends = np.cumsum(before)
-
-    def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        at = 0
-        while at < len(part):
-            end = max(at + 1, int(np.searchsorted(ends, ends[at] - before[at] + _PAIRS, side="right")))
-            n = before[at:end]
-            one = np.repeat(np.arange(at, end), n)
-            other = np.arange(len(one)) - np.repeat(np.cumsum(n) - n, n) + first[one]
-            alike = estimated(signature[one], signature[other]) >= least
-            yield one[alike], other[alike]
-            at = end
-
-    return _joined(len(part), pairs())
+    at = 0
+    while at < len(part):
+        end = max(at + 1, int(np.searchsorted(ends, ends[at] - before[at] + _PAIRS, side="right")))
+        n = before[at:end]
+        one = np.repeat(np.arange(at, end), n)
+        label = compared(one, np.arange(len(one)) - np.repeat(np.cumsum(n) - n, n) + first[one])
+        at = end
+    return label
 
 
 def _alike_by_set(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """``_joined`` sets whose common shingles are ``percent`` of all theirs or more."""
+    """Labels of sets, linked where their common shingles are ``percent`` of all theirs or more."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, shingle, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -218,7 +222,7 @@ def _alike_by_set(sets: list[np.ndarray], percent: int) -> np.ndarray:
         grid[owner[a:b], shingle[a:b] - low] = 1
         common += grid @ grid.T
     either = sizes[:, None] + sizes - common
-    return _joined(len(sets), iter([np.nonzero(np.triu(100 * common >= percent * either, 1))]))
+    return _merged(np.arange(len(sets)), *np.nonzero(np.triu(100 * common >= percent * either, 1)))
 
 
 def _links(table: pa.Table, rows: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
@@ -287,7 +291,8 @@ def confirmed(docs: DataFrame, texts: DataFrame, family: DataFrame, shingle: int
     sizes = members.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
     blocks = F.ceil(F.greatest(F.col("n") / _FAMILY_BLOCK, F.col("shingles") / _FAMILY_SHINGLES))
     members = members.drop("n_shingles").join(sizes, "component")
-    whole = members.join(docs.select(F.col("doc_id").alias("text_id"), "text"), "text_id")
+    rows = docs.select(F.col("doc_id").alias("text_id"), "text")
+    whole = members.join(likely_among(rows, members, "text_id"), "text_id")  # few texts are shuffled
     whole = _in_blocks(whole, "component", blocks).drop("n", "shingles")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,6 +55,18 @@ def labelled_texts(
     return [r["text"] for r in rows], np.array([r[label] for r in rows], dtype=np.float64)
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str, bits: int = 26) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, and a few others whose hash is. The hashes are
+    a bitmap of at most ``2 ** bits`` bits (8 MB), which is broadcast; so a join that follows
+    need not shuffle the other rows."""
+    place = F.pmod(F.xxhash64(key), F.lit(1 << bits)) + 1
+    bitmap = wanted.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(place) == F.col("_bucket"))
+    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(rows.columns)
+
+
 def slices_by_size(batch: pa.RecordBatch, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about ``limit`` bytes in all, at least one row each."""
     rows = max(1, int(batch.num_rows * limit / max(batch.nbytes, 1)))
