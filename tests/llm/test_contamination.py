@@ -1,3 +1,4 @@
+import pickle
 import re
 
 from tillroll.llm import contamination
@@ -51,3 +52,22 @@ def test_odd_rows(spark):
     assert matches(tables[0], tables[1].limit(0)) == brute_force(docs, [])
     kept = contamination.remove_contaminated(*tables)
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 5]
+
+
+def test_rows_are_judged_one_by_one_at_any_block_size(spark):
+    """Ids that repeat or are missing don't mix rows, however many blocks the benchmark has."""
+    bad, clean = "so one two three end", " ".join(f"w{k}" for k in range(30))
+    docs = [(1, clean, 0), (1, bad, 1), (None, bad, 2), (None, clean, 3), (2, f"four five {clean} {clean}", 4), (3, f"{clean} one two three", 5), (4, None, 6)]
+    items = [("a", "one two three"), ("b", "four five"), ("c", "three end"), ("d", "not there")]
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string, _place int"), spark.createDataFrame(items, "item_id string, text string")
+    expected = brute_force(docs.select("doc_id", "text").collect(), items.collect())
+    for block_chars in (1_000_000, 12, 3):
+        kept = contamination.remove_contaminated(docs, items, block_chars=block_chars)
+        assert sorted(r["_place"] for r in kept.collect()) == [0, 3, 4, 6]
+        assert matches(docs, items, block_chars=block_chars) == expected
+
+
+def test_largest_block_is_small():
+    words = [f"word{k % 70_000}" for k in range(400_000)]
+    index = contamination.BenchmarkSuffixes([(str(k), " ".join(words[k : k + 100]).encode()) for k in range(0, len(words), 100)], 13)
+    assert len(pickle.dumps(index)) < 30_000_000

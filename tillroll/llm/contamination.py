@@ -17,20 +17,23 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import keep_rows, read, texts_of
+from tillroll.session import stable
 
 _TO_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
     for b in range(256)
 )
 _SHARD_BYTES = 8_000_000
+_BLOCK_CHARS = 4_000_000
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -48,25 +51,30 @@ class BenchmarkSuffixes:
 
     def __init__(self, items: list[tuple[str | None, bytes | None]], window: int):
         self.window = window
-        ids: dict[tuple[bytes, ...], set[str]] = {}
+        ids: dict[bytes, set[str]] = {}
         for item_id, text in items:
-            if words := tuple(words_of(text)):
-                ids.setdefault(words, set()).update([] if item_id is None else [item_id])
+            if words := words_of(text):
+                ids.setdefault(b" ".join(words), set()).update([] if item_id is None else [item_id])
         self.ids = [sorted(x) for x in ids.values()]
-        self.vocabulary: dict[bytes, int] = {}
-        places: dict[tuple[int, ...], list[tuple[int, int]]] = {}
-        for k, words in enumerate(ids):
-            codes = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]
-            for at in range(max(1, len(codes) - window + 1)):
-                places.setdefault(tuple(codes[at : at + window]), []).append((k, at))
-        self.lengths = np.array([len(w) for w in places], dtype=np.int64)
-        self.codes = np.zeros((len(places), window), dtype=np.int64)
-        for row, codes in zip(self.codes, places, strict=True):
-            row[: len(codes)] = codes
-        self.n_places = np.array([len(x) for x in places.values()], dtype=np.int64)
-        self.first_place = np.cumsum(self.n_places) - self.n_places
-        flat = np.array([x for p in places.values() for x in p], dtype=np.int64).reshape(-1, 2)
-        self.place_item, self.place_at = flat[:, 0], flat[:, 1]
+        texts = [text.split() for text in ids]
+        self.vocabulary = {w: k for k, w in enumerate(dict.fromkeys(chain.from_iterable(texts)), 1)}
+        # The items' words end to end, each item followed by as many zeros as a window has words.
+        sizes = np.array([len(words) for words in texts], dtype=np.int64)
+        begins = np.cumsum(sizes + window) - sizes - window
+        self.text = np.zeros(int((sizes + window).sum()) + window, dtype=np.int32)
+        codes = map(self.vocabulary.__getitem__, chain.from_iterable(texts))
+        self.text[_ranges(begins, sizes)] = np.fromiter(codes, dtype=np.int32, count=int(sizes.sum()))
+        # Equal windows are one; its places stand side by side.
+        n = np.maximum(sizes - window + 1, 1)
+        starts = _ranges(begins, n)
+        rank = _ranks(self.text, window)[starts]
+        order = np.argsort(rank, kind="stable")
+        self.first_place = np.flatnonzero(np.diff(rank[order], prepend=-1))
+        self.n_places = np.diff(self.first_place, append=len(order))
+        self.place_item = np.repeat(np.arange(len(texts)), n)[order].astype(np.int32)
+        self.place_at = (starts - np.repeat(begins, n))[order].astype(np.int32)
+        self.starts = starts[order][self.first_place]
+        self.lengths = np.minimum(sizes, window)[self.place_item[self.first_place]]
 
     def occurrences(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Window number and position of every occurrence in ``codes``, where 0 is a word
@@ -88,7 +96,7 @@ class BenchmarkSuffixes:
             alive = np.flatnonzero((depth < self.lengths) & (low < high))
             if not len(alive):
                 break
-            word, lo, hi = self.codes[alive, depth], low[alive], high[alive]
+            word, lo, hi = self.text[self.starts[alive] + depth], low[alive], high[alive]
             low[alive] = _bisect(text, order, depth, word, lo, hi)
             high[alive] = _bisect(text, order, depth, word + 1, lo, hi)
         counts = np.maximum(high - low, 0)
@@ -96,14 +104,20 @@ class BenchmarkSuffixes:
         return np.repeat(np.arange(len(counts)), counts), at[found]
 
 
-def _suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of ``text`` ordered by their next ``depth`` codes (prefix doubling)."""
-    rank, step = text, 1
-    while step < depth:
+def _ranks(text: np.ndarray, depth: int) -> np.ndarray:
+    """Numbers that order the positions of ``text`` by their next ``depth`` codes (prefix
+    doubling); positions with the same codes have the same number."""
+    rank, known = text.astype(np.int64), 1
+    while known < depth:
+        step = min(known, depth - known)
         ahead = np.concatenate([rank[step:], np.zeros(step, dtype=np.int64)])
         rank = np.unique(rank * (ahead.max() + 1) + ahead, return_inverse=True)[1]
-        step *= 2
-    return np.argsort(rank, kind="stable")
+        known += step
+    return rank
+
+
+def _suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
+    return np.argsort(_ranks(text, depth), kind="stable")
 
 
 def _bisect(
@@ -184,16 +198,20 @@ def _shards(texts: list[bytes | None]) -> Iterator[list[bytes | None]]:
         yield shard
 
 
-def benchmark_blocks(items: DataFrame, item_id: str, text: str, window: int, block_chars: int) -> list[BenchmarkSuffixes]:
-    """The benchmark in blocks of about ``block_chars`` characters, so that what a task
-    holds of it is bounded; a usual benchmark is one block."""
+def benchmark_blocks(items: DataFrame, item_id: str, text: str, window: int, block_chars: int) -> Iterator[BenchmarkSuffixes]:
+    """The benchmark in blocks of about ``block_chars`` characters, one after another, so that
+    what the driver and a task hold of it is bounded; a usual benchmark is one block."""
     rows = items.select(F.col(item_id).cast("string").alias("id"), F.col(text).cast("binary").alias("text"))
     total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / block_chars))
-    return [
-        BenchmarkSuffixes([tuple(r) for r in rows.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()], window)
-        for k in range(blocks)
-    ]
+    for k in range(blocks):
+        block = rows.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k)
+        yield BenchmarkSuffixes([tuple(r) for r in block.collect()], window)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, which tells rows apart whatever their ids."""
+    return stable(docs.withColumn("_row", F.monotonically_increasing_id()))
 
 
 def benchmark_matches(
@@ -204,44 +222,63 @@ def benchmark_matches(
     item_id: str = "item_id",
     item_text: str = "text",
     window: int = 13,
-    block_chars: int = 16_000_000,
+    block_chars: int = _BLOCK_CHARS,
 ) -> DataFrame:
     """One row per document: its id, n_words, the word spans inside any benchmark window
     (``spans``, merged, from word ``first`` to ``last``), n_hit (words in them), the sorted
     ``item_ids`` with an occurring window, and the longest verbatim match (words, position
     and item)."""
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    kind = source.schema["doc_id"].dataType.simpleString()
-
-    def scan(index: BenchmarkSuffixes) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                done = 0
-                for shard in _shards(texts_of(batch, "text")):
-                    rows = _search(index, shard)
-                    ids = batch.column("doc_id").slice(done, len(rows))
-                    done += len(rows)
-                    columns = [pa.array([r[c] for r in rows], type=t) for c, t in _TYPES.items()]
-                    yield pa.RecordBatch.from_arrays([ids, *columns], names=["doc_id", *_TYPES])
-
-        return source.mapInArrow(run, f"doc_id {kind}, {_RESULT}")
-
-    found = [scan(index) for index in benchmark_blocks(items, item_id, item_text, window, block_chars)]
-    result = found[0]
-    if len(found) > 1:
-        for more in found[1:]:
-            result = result.unionByName(more)
-        longest = F.max_by(F.struct("longest_words", "longest_at", "longest_item"), "longest_words")
-        result = result.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"),
-            F.flatten(F.collect_list("spans")).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-            longest.alias("longest"),
-        ).select("doc_id", "n_words", "spans", "item_ids", "longest.*")
-        covered = F.size(F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"])))))
-    else:
-        covered = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
-    return result.withColumn("n_hit", covered.cast("long"))
+    blocks = benchmark_blocks(items, item_id, item_text, window, block_chars)
+    return _matches(source, next(blocks), blocks, "doc_id").withColumn("n_hit", _covered("spans"))
+
+
+def _covered(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+
+
+def _joined(spans: Column) -> Column:
+    """Spans in order, those that overlap as one."""
+    def add(done: Column, s: Column) -> Column:
+        last = F.element_at(done, -1)
+        longer = F.struct(last["first"].alias("first"), F.greatest(last["last"], s["last"]).alias("last"))
+        apart = (F.size(done) == 0) | (F.get(done, F.size(done) - 1)["last"] < s["first"])
+        return F.when(apart, F.concat(done, F.array(s))).otherwise(F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer)))
+
+    return F.aggregate(F.array_sort(spans), F.array().cast("array<struct<first:long,last:long>>"), add)
+
+
+def _matches(source: DataFrame, first: BenchmarkSuffixes, others: Iterator[BenchmarkSuffixes], key: str) -> DataFrame:
+    """What :func:`_search` finds in each row. What several blocks find is put together by row."""
+    second = next(others, None)
+    if second is None:
+        return _scan(source, first, key)
+    rows = source if key == "_row" else _numbered(source)
+    found = [stable(_scan(rows, index, "_row")) for index in chain([first, second], others)]
+    longest = F.max_by(F.struct("longest_words", "longest_at", "longest_item"), "longest_words").alias("longest")
+    result = reduce(DataFrame.unionByName, found).groupBy("_row").agg(
+        F.max("n_words").alias("n_words"),
+        _joined(F.flatten(F.collect_list("spans"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        longest,
+    ).select("_row", "n_words", "spans", "item_ids", "longest.*")
+    return result if key == "_row" else rows.select("_row", key).join(result, "_row").drop("_row")
+
+
+def _scan(source: DataFrame, index: BenchmarkSuffixes, key: str) -> DataFrame:
+    kind = source.schema[key].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for shard in _shards(texts_of(batch, "text")):
+                rows = _search(index, shard)
+                ids = batch.column(key).slice(done, len(rows))
+                done += len(rows)
+                columns = [pa.array([r[c] for r in rows], type=t) for c, t in _TYPES.items()]
+                yield pa.RecordBatch.from_arrays([ids, *columns], names=[key, *_TYPES])
+
+    return source.select(key, "text").mapInArrow(run, f"{key} {kind}, {_RESULT}")
 
 
 _SPAN = pa.struct([("first", pa.int64()), ("last", pa.int64())])
@@ -256,18 +293,21 @@ def contaminated(n_hit, n_words):
     return (n_hit > 0) & (n_hit * 20 >= n_words)
 
 
-def remove_contaminated(docs: DataFrame, items: DataFrame, window: int = 13, block_chars: int = 16_000_000) -> DataFrame:
-    """The rows of ``docs`` (columns doc_id and text) that are not contaminated, columns
-    unchanged. With a benchmark of one block the rows are filtered where they are; hits of
-    several blocks must first meet per document, so then the ids are joined back."""
+def remove_contaminated(docs: DataFrame, items: DataFrame, window: int = 13, block_chars: int = _BLOCK_CHARS) -> DataFrame:
+    """The rows of ``docs`` (column text) that are not contaminated, columns unchanged. Every
+    row is judged by itself. With a benchmark of one block the rows are filtered where they
+    are; hits of several blocks must first meet by row."""
     blocks = benchmark_blocks(items, "item_id", "text", window, block_chars)
-    if len(blocks) > 1:
-        found = benchmark_matches(docs, items, window=window, block_chars=block_chars)
-        bad = found.where(contaminated(F.col("n_hit"), F.col("n_words"))).select("doc_id")
-        return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    index = next(blocks)
+    second = next(blocks, None)
+    if second is not None:
+        rows = _numbered(docs)
+        found = _matches(rows, index, chain([second], blocks), "_row")
+        bad = found.where(contaminated(_covered("spans"), F.col("n_words"))).select("_row")
+        return rows.join(bad, "_row", "left_anti").select(docs.columns)
 
     def clean(texts: list[bytes | None]) -> list[bool]:
-        rows = [row for shard in _shards(texts) for row in _search(blocks[0], shard)]
+        rows = [row for shard in _shards(texts) for row in _search(index, shard)]
         hits = [sum(s["last"] - s["first"] + 1 for s in r["spans"]) for r in rows]
         return [not contaminated(h, r["n_words"]) for h, r in zip(hits, rows, strict=True)]
 
