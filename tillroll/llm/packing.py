@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import byte_pairs
-from tillroll.llm.tables import read, texts_of
-from tillroll.session import stable
+from tillroll.llm.tables import read, texts_of, written
 
 _PIECE = "start long, length long, ids_crc32 long, doc_tokens long"
 _BUCKET_ROWS, _BUCKET_TOKENS = 100_000, 4_000_000  # pieces ranked by one task, which hold their ids
@@ -178,7 +177,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = 2048, ids: bo
     """Cut, tokenise and pack the texts of ``docs``. The column ``ids`` holds each piece's
     tokens as little-endian 32-bit numbers, so that a sequence is the ids of its pieces in
     order of offset; without ``ids`` only the places are returned."""
-    return pack(stable(token_pieces(docs, vocabulary, window, ids=ids)), window)
+    return pack(written(token_pieces(docs, vocabulary, window, ids=ids)), window)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -3,17 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import output_dir
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """The rows stored as Parquet in the session's output folder and read back. Unlike a
+    checkpoint, that lets each reader load only the columns that it needs."""
+    spark = rows.sparkSession
+    path = output_dir(spark, f"corpus/{spark.sparkContext.applicationId}-{uuid4().hex}")
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def fold(key: str, folds: int) -> Column:
     """Stable fold number of a row: crc32 of its key as text, modulo ``folds``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
