@@ -1,6 +1,7 @@
 """Running totals of the stream over many batches, and over a batch that stops half-way."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,8 +53,22 @@ def test_totals_after_every_batch_and_after_a_stop(spark, out_dir, monkeypatch):
         assert stored(spark, out) == totals(rows)
 
 
-def test_few_parts_hold_every_batch_once():
-    for last in range(1, 200):
-        parts = lines.RunningTable.parts(0, last)
-        held = [b for p in parts for b in range(p - (p & -p) + 1, p + 1)]
-        assert sorted(held) == list(range(1, last + 1)) and len(parts) <= last.bit_length()
+def test_lines_seen_months_ago_are_caught(spark, out_dir):
+    """Invented lines: the second file repeats the first and brings another copy of its own."""
+    source, out = f"{out_dir}/in", f"{out_dir}/out"
+    for batch, rows in enumerate([made_up_lines(0), made_up_lines(0) + made_up_lines(9), made_up_lines(9)[:1]]):
+        rows = [(100 * batch + k, *r[1:]) for k, r in enumerate(rows)]
+        (spark.createDataFrame(rows, FIELDS).withColumn("loaded_at", F.expr(f"timestamp_ntz'2022-0{1 + 4 * batch}-01 00:00:00'"))
+         .coalesce(1).write.mode("append").parquet(source))
+        lines.run_available(spark, source, out)
+    assert sorted(r["row_id"] for r in lines.accepted_lines(spark, out).collect()) == [0, 1, 2, 3, 104, 105, 106, 107]
+    assert sorted(r["row_id"] for r in lines.quarantined_lines(spark, out).collect()) == [100, 101, 102, 103, 200]
+
+
+def test_totals_keep_few_versions(spark, out_dir):
+    source, out = f"{out_dir}/in", f"{out_dir}/out"
+    for batch in range(5):
+        spark.createDataFrame(made_up_lines(batch), FIELDS).withColumn("loaded_at", F.lit("2022-06-01").cast("timestamp_ntz")).coalesce(1).write.mode("append").parquet(source)
+    lines.start_line_stream(spark, source, out, max_files_per_trigger=1).awaitTermination()
+    assert lines.latest_version(spark, out) == 4 and len(list(Path(out, "months").iterdir())) == 2
+    assert stored(spark, out) == totals([r for batch in range(5) for r in made_up_lines(batch)])

@@ -1,18 +1,20 @@
 """Continuous validation of arriving invoice lines, with running monthly and customer totals.
 
-One Structured Streaming query reads invoice line files as they land. Each micro-batch
-is handled in ``foreachBatch``:
+One Structured Streaming query reads invoice line files as they land. Which lines and invoices
+have been seen before is kept in Spark's state store, by two streaming ``dropDuplicates``; they
+emit a key only when it is new, however long ago it came first. Each micro-batch is then handled
+in ``foreachBatch``:
 
 * lines failing the customer, date, quantity or price check go to a quarantine table;
 * among lines equal in the dedup key the first to arrive (loaded_at, then row_id) is
-  accepted, both inside the batch and against lines accepted by earlier batches, so a
-  line arriving weeks late is still checked and kept;
+  accepted if the key is new, and the others go to quarantine too;
 * the accepted lines go to a table in ``batch=<id>`` folders;
-* the month and customer tables (:class:`RunningTable`) take in the batch's rows.
+* the month and customer totals of the batch are added to those of the batch before, as a new
+  version of each table.
 
-Every write of batch N replaces only batch N's folders and reads only earlier ones, so a
-batch replayed after a stop rewrites the same rows: nothing is lost or counted twice. The
-streaming checkpoint records which input files each batch consumed.
+Every write of batch N replaces only what an earlier try of batch N wrote, so a batch replayed
+after a stop gives the same rows: nothing is lost or counted twice. The streaming checkpoint
+records which input files each batch consumed, and the seen keys as of each batch.
 """
 
 from __future__ import annotations
@@ -20,9 +22,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,51 +45,29 @@ ACCEPTED_COLUMNS = ["row_id", "InvoiceNo", "StockCode", "Description", "Quantity
 ACCEPTED_SCHEMA = (
     "row_id bigint, InvoiceNo string, StockCode string, Description string, Quantity double, "
     "InvoiceDate timestamp_ntz, UnitPrice double, CustomerID bigint, Country string, LineTotal double, "
-    "loaded_at timestamp_ntz, day date, month date, batch bigint"
+    "loaded_at timestamp_ntz, batch bigint"
 )
 
 
 @dataclass(frozen=True)
-class RunningTable:
-    """A table of current values that every batch updates, merged when it is read.
-
-    Batch ids from 0 are numbered from 1. Part n holds the merged rows of the last ``n & -n``
-    batches up to n, so a batch rewrites half of all history only when n is a power of two, and
-    the current table is merged from at most log2(n) + 1 parts, however long the stream runs.
-    """
+class Totals:
+    """A table of running totals: every batch writes a version that holds all batches so far."""
 
     name: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame]
-
-    @staticmethod
-    def parts(after: int, last: int) -> list[int]:
-        """The parts that together hold batches ``after + 1`` to ``last``."""
-        found = []
-        while last > after:
-            found.append(last)
-            last -= last & -last
-        return found
-
-    def path(self, out: str, part: int) -> str:
-        return f"{out}/{self.name}/part={part}"
-
-    def update(self, out: str, batch_id: int, rows: DataFrame) -> None:
-        """Take in the rows of a batch, replacing what an earlier try of it wrote."""
-        part = batch_id + 1
-        earlier = self.parts(part - (part & -part), part - 1)
-        if earlier:
-            rows = rows.unionByName(self._read(rows.sparkSession, out, earlier))
-        self.merge(rows).write.mode("overwrite").parquet(self.path(out, part))
-
-    def current(self, spark: SparkSession, out: str, batches: int) -> DataFrame:
-        """The table after the first ``batches`` batches."""
-        if not batches:
+    add: Callable[[DataFrame], DataFrame]
+
+    def path(self, out: str, version: int) -> str:
+        return f"{out}/{self.name}/version={version}"
+
+    def read(self, spark: SparkSession, out: str, version: int | None) -> DataFrame:
+        if version is None:
             return spark.createDataFrame([], self.schema)
-        return self.merge(self._read(spark, out, self.parts(0, batches)))
+        return spark.read.schema(self.schema).parquet(self.path(out, version))
 
-    def _read(self, spark: SparkSession, out: str, parts: list[int]) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*[self.path(out, p) for p in parts])
+    def update(self, out: str, version: int, before: int | None, rows: DataFrame) -> None:
+        earlier = self.read(rows.sparkSession, out, before)
+        self.add(earlier.unionByName(rows)).write.mode("overwrite").parquet(self.path(out, version))
 
 
 def _sum_months(rows: DataFrame) -> DataFrame:
@@ -97,16 +76,15 @@ def _sum_months(rows: DataFrame) -> DataFrame:
 
 def _sum_customers(rows: DataFrame) -> DataFrame:
     return rows.groupBy("CustomerID").agg(
-        F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"),
+        F.sum("revenue").alias("revenue"), F.sum("invoices").alias("invoices"), F.sum("lines").alias("lines"),
         F.min("first_purchase").alias("first_purchase"), F.max("last_purchase").alias("last_purchase"))
 
 
-MONTHS = RunningTable("months", "month_start date, revenue double, lines bigint", _sum_months)
-CUSTOMERS = RunningTable(
-    "customers", "CustomerID bigint, revenue double, lines bigint, first_purchase timestamp_ntz, "
+MONTHS = Totals("months", "month_start date, revenue double, lines bigint", _sum_months)
+# Written last: a batch counts as taken in once its version of this table is complete.
+CUSTOMERS = Totals(
+    "customers", "CustomerID bigint, revenue double, invoices bigint, lines bigint, first_purchase timestamp_ntz, "
     "last_purchase timestamp_ntz", _sum_customers)
-# Written last: a batch counts as taken in once its part of this table is complete.
-INVOICES = RunningTable("invoices", "CustomerID bigint, InvoiceNo string", DataFrame.distinct)
 
 
 def _line_reason(ts) -> F.Column:
@@ -122,85 +100,93 @@ def _line_reason(ts) -> F.Column:
     )
 
 
+def with_new_keys(lines: DataFrame) -> DataFrame:
+    """The streamed lines with their parsed time and ``reason`` for rejection (``event`` is
+    ``line``), and one more row for every dedup key (``new line``) and every customer's invoice
+    (``new invoice``) that no earlier valid line had."""
+    ts = parse_invoice_time(F.col("InvoiceDate"))
+    checked = lines.withColumns({"sold_at": ts, "reason": _line_reason(ts), "event": F.lit("line")})
+    valid = checked.where(F.col("reason").isNull())
+    keys = valid.select(*SEEN_KEYS).dropDuplicates().withColumn("event", F.lit("new line"))
+    invoices = valid.where(F.col("InvoiceNo").isNotNull()).select("CustomerID", "InvoiceNo").dropDuplicates()
+    return (checked.unionByName(keys, allowMissingColumns=True)
+            .unionByName(invoices.withColumn("event", F.lit("new invoice")), allowMissingColumns=True))
+
+
+SEEN_KEYS = [{"InvoiceDate": "sold_at"}.get(k, k) for k in DEDUP_KEYS]
+
+
 class LineBatchWriter:
-    """The ``foreachBatch`` handler; ``out_dir`` holds the tables it maintains."""
+    """The ``foreachBatch`` handler for the rows of :func:`with_new_keys`; ``out_dir`` holds the
+    tables it maintains."""
 
     def __init__(self, out_dir: str):
         self.out = out_dir.rstrip("/")
+        self._versions: list[int] = []  # of the totals, written by this run and still there
 
-    def path(self, table: str, batch_id: int | None = None) -> str:
-        return f"{self.out}/{table}" + ("" if batch_id is None else f"/batch={batch_id}")
-
-    def _prior_accepted_keys(self, spark: SparkSession, batch_id: int, days: list) -> DataFrame | None:
-        """Keys accepted earlier on the given days. Months are folders, and files are sorted
-        by day, so that other days are mostly skipped."""
-        root = self.path("accepted")
-        if not days or not path_exists(spark, root):
-            return None
-        months = sorted({d.replace(day=1) for d in days})
-        prior = spark.read.schema(ACCEPTED_SCHEMA).parquet(root).where(
-            (F.col("batch") < batch_id) & F.col("month").isin(months) & F.col("day").isin(days))
-        return prior.select(*DEDUP_KEYS, "month")
+    def path(self, table: str, batch_id: int) -> str:
+        return f"{self.out}/{table}/batch={batch_id}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ts = parse_invoice_time(F.col("InvoiceDate"))
-        checked = batch.withColumn("_ts", ts).withColumn("reason", _line_reason(ts))
-        checked = checked.persist()
+        batch = batch.persist()
         try:
-            self._write_batch(spark, checked, batch_id)
+            self._write_batch(batch, batch_id)
         finally:
-            checked.unpersist()
-
-    def _write_batch(self, spark: SparkSession, checked: DataFrame, batch_id: int) -> None:
-        valid = (checked.where(F.col("reason").isNull())
-                 .withColumn("_raw_date", F.col("InvoiceDate"))
-                 .withColumn("InvoiceDate", F.col("_ts"))
-                 .withColumn("day", F.to_date("_ts"))
-                 .withColumn("month", month_start(F.col("_ts"))))
-        w = Window.partitionBy(*DEDUP_KEYS).orderBy("loaded_at", "row_id")
-        firsts = valid.withColumn("_rn", F.row_number().over(w))
-        in_batch_dups = firsts.where(F.col("_rn") > 1)
-        candidates = firsts.where(F.col("_rn") == 1)
-
-        days = [r[0] for r in candidates.select("day").distinct().collect()]
-        prior = self._prior_accepted_keys(spark, batch_id, days)
-        if prior is not None:
-            cond = reduce(lambda a, b: a & b,
-                          [candidates[k].eqNullSafe(prior[k]) for k in DEDUP_KEYS]) & (
-                candidates["month"] == prior["month"])
-            accepted = candidates.join(prior, cond, "left_anti")
-            late_dups = candidates.join(prior, cond, "left_semi")
-        else:
-            accepted = candidates
-            late_dups = candidates.limit(0)
-
-        accepted = accepted.select(
-            "row_id", "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate",
+            batch.unpersist()
+        self._forget_versions(batch.sparkSession, batch_id)
+
+    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        lines = batch.where(F.col("event") == "line")
+        valid = lines.where(F.col("reason").isNull())
+        # An aggregate rather than a window: a line repeated very often is cut to one row per task.
+        firsts = valid.unionByName(batch.where(F.col("event") == "new line")).groupBy(*SEEN_KEYS).agg(
+            F.min(F.when(F.col("event") == "line", F.struct("loaded_at", "row_id")))["row_id"].alias("row_id"),
+            F.bool_or(F.col("event") == "new line").alias("new")).where("new").select("row_id").persist()
+        accepted = valid.join(firsts, "row_id", "left_semi").select(
+            "row_id", "InvoiceNo", "StockCode", "Description", "Quantity", F.col("sold_at").alias("InvoiceDate"),
             "UnitPrice", F.col("CustomerID").cast("bigint").alias("CustomerID"),
             standardize_country(F.col("Country")).alias("Country"),
-            (F.col("Quantity") * F.col("UnitPrice")).alias("LineTotal"),
-            "loaded_at", "day", "month",
+            (F.col("Quantity") * F.col("UnitPrice")).alias("LineTotal"), "loaded_at",
         ).persist()
         try:
-            raw_cols = [c for c in checked.columns if c not in ("_ts", "reason")]
-            # Duplicates are quarantined with their raw invoice time text.
-            dup_cols = [F.col("_raw_date").alias(c) if c == "InvoiceDate" else F.col(c) for c in raw_cols]
-            rejected = (checked.where(F.col("reason").isNotNull()).select(*raw_cols, "reason")
-                        .unionByName(in_batch_dups.select(*dup_cols, F.lit("duplicate").alias("reason")))
-                        .unionByName(late_dups.select(*dup_cols, F.lit("duplicate").alias("reason"))))
+            duplicates = valid.join(firsts, "row_id", "left_anti").withColumn("reason", F.lit("duplicate"))
+            rejected = lines.where(F.col("reason").isNotNull()).unionByName(duplicates).drop("sold_at", "event")
             rejected.write.mode("overwrite").parquet(self.path("quarantine", batch_id))
-            (accepted.sortWithinPartitions("month", "day")
-             .write.mode("overwrite").partitionBy("month").parquet(self.path("accepted", batch_id)))
-            one, value = F.lit(1).cast("bigint").alias("lines"), F.col("LineTotal").alias("revenue")
-            MONTHS.update(self.out, batch_id, accepted.select(F.col("month").alias("month_start"), value, one))
-            CUSTOMERS.update(self.out, batch_id, accepted.select(
-                "CustomerID", value, one, F.col("InvoiceDate").alias("first_purchase"),
-                F.col("InvoiceDate").alias("last_purchase")))
-            INVOICES.update(self.out, batch_id, accepted.where(F.col("InvoiceNo").isNotNull())
-                            .select("CustomerID", "InvoiceNo"))
+            accepted.write.mode("overwrite").parquet(self.path("accepted", batch_id))
+            self._write_totals(batch.where(F.col("event") == "new invoice"), accepted, batch_id)
         finally:
             accepted.unpersist()
+            firsts.unpersist()
+
+    def _write_totals(self, invoices: DataFrame, accepted: DataFrame, batch_id: int) -> None:
+        before = latest_version(accepted.sparkSession, self.out, batch_id)
+        one, none, value = F.lit(1).cast("bigint"), F.lit(0).cast("bigint"), F.col("LineTotal").alias("revenue")
+        MONTHS.update(self.out, batch_id, before, accepted.select(
+            month_start(F.col("InvoiceDate")).alias("month_start"), value, one.alias("lines")))
+        sold = F.col("InvoiceDate")
+        customers = accepted.select("CustomerID", value, none.alias("invoices"), one.alias("lines"),
+                                    sold.alias("first_purchase"), sold.alias("last_purchase"))
+        new = invoices.select(F.col("CustomerID").cast("bigint").alias("CustomerID"), F.lit(0.0).alias("revenue"),
+                              one.alias("invoices"), none.alias("lines"))
+        CUSTOMERS.update(self.out, batch_id, before, customers.unionByName(new, allowMissingColumns=True))
+
+    def _forget_versions(self, spark: SparkSession, batch_id: int) -> None:
+        """Remove totals that this run wrote, but for the last two versions: the newest, and the
+        one that a reader may still be at."""
+        self._versions.append(batch_id)
+        while len(self._versions) > 2:
+            old = self._versions.pop(0)
+            for table in (CUSTOMERS, MONTHS):
+                path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table.path(self.out, old))
+                path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_line_stream(spark: SparkSession, source: str, out_dir: str,
@@ -210,8 +196,12 @@ def start_line_stream(spark: SparkSession, source: str, out_dir: str,
     """Start the stream over the invoice line files at ``source`` (a folder, or one file).
 
     A backlog is worked off in batches of ``max_files_per_trigger`` files, or else of about
-    ``max_bytes_per_trigger``.
+    ``max_bytes_per_trigger``. The keys seen so far lie in RocksDB on the executors' disks, unless
+    the session names another state store.
     """
+    for name, value in STATE_STORE.items():
+        if spark.conf.get(name, None) in (None, DEFAULT_STATE_STORE, "false"):
+            spark.conf.set(name, value)
     reader = spark.readStream.schema(STREAM_SCHEMA)
     if _is_file(spark, source):
         # One file: watch its folder for files of that name only.
@@ -223,7 +213,7 @@ def start_line_stream(spark: SparkSession, source: str, out_dir: str,
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     lines = reader.parquet(source)
     writer = LineBatchWriter(out_dir)
-    w = (lines.writeStream.foreachBatch(writer)
+    w = (with_new_keys(lines).writeStream.foreachBatch(writer)
          .option("checkpointLocation", checkpoint or f"{out_dir.rstrip('/')}/_checkpoint"))
     if available_now:
         w = w.trigger(availableNow=True)
@@ -258,38 +248,33 @@ def _read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def accepted_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All lines accepted so far."""
+def accepted_lines(spark: SparkSession, out_dir: str, with_load_time: bool = False) -> DataFrame:
+    """All lines accepted so far, if asked for with the time when each was loaded."""
     path = f"{out_dir.rstrip('/')}/accepted"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], ACCEPTED_SCHEMA).select(*ACCEPTED_COLUMNS)
-    return spark.read.schema(ACCEPTED_SCHEMA).parquet(path).select(*ACCEPTED_COLUMNS)
+    stored = spark.read.schema(ACCEPTED_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], ACCEPTED_SCHEMA)
+    return stored.select(*ACCEPTED_COLUMNS, *["loaded_at"] * with_load_time)
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return _read_all(spark, f"{out_dir.rstrip('/')}/quarantine", "row_id bigint, reason string")
 
 
-def batches_taken_in(spark: SparkSession, out_dir: str) -> int:
-    """How many batches the running tables fully hold."""
+def latest_version(spark: SparkSession, out_dir: str, before: int | None = None) -> int | None:
+    """The last batch, if any (and below ``before`` if given), that the totals fully hold."""
     out = out_dir.rstrip("/")
-    if not path_exists(spark, f"{out}/{INVOICES.name}"):
-        return 0
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out}/{INVOICES.name}")
+    if not path_exists(spark, f"{out}/{CUSTOMERS.name}"):
+        return None
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out}/{CUSTOMERS.name}")
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parts = sorted((int(f.getPath().getName().removeprefix("part=")) for f in fs.listStatus(folder)), reverse=True)
-    return next((p for p in parts if is_complete(spark, INVOICES.path(out, p))), 0)
+    versions = [int(f.getPath().getName().removeprefix("version=")) for f in fs.listStatus(folder)]
+    return max((v for v in versions if (before is None or v < before) and is_complete(spark, CUSTOMERS.path(out, v))), default=None)
 
 
 def monthly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current revenue and lines of every month."""
-    return MONTHS.current(spark, out_dir.rstrip("/"), batches_taken_in(spark, out_dir))
+    return MONTHS.read(spark, out_dir.rstrip("/"), latest_version(spark, out_dir))
 
 
 def customer_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current totals of every customer."""
-    out, batches = out_dir.rstrip("/"), batches_taken_in(spark, out_dir)
-    invoices = INVOICES.current(spark, out, batches).groupBy("CustomerID").agg(F.count(F.lit(1)).alias("invoices"))
-    return CUSTOMERS.current(spark, out, batches).join(invoices, "CustomerID", "left").select(
-        "CustomerID", "revenue", F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices"),
-        "lines", "first_purchase", "last_purchase")
+    return CUSTOMERS.read(spark, out_dir.rstrip("/"), latest_version(spark, out_dir))
