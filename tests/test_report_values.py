@@ -59,7 +59,7 @@ def test_approximate_country_customers_are_close(spark, folder, clean):
     assert set(got.index) == set(exact.index)
     for country, r in exact.iterrows():
         assert got.loc[country].iloc[0] == pytest.approx(r["revenue"])
-        assert got.loc[country].iloc[1] == pytest.approx(r["customers"], rel=0.1)
+        assert got.loc[country].iloc[1] == pytest.approx(r["customers"], rel=0.05)
 
 
 def test_customers_are_scored_with_the_stored_coefficients(spark, folder):

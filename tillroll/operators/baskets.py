@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import stable
+
 # Pairs of one basket are generated in slices of this many first items, so a very large
 # basket is spread over several tasks instead of one.
 PAIR_SLICE = 512
@@ -49,6 +51,25 @@ def pair_counts(pairs: DataFrame, by: list[str] | None = None) -> DataFrame:
     return pairs.groupBy(*(by or []), "item_a", "item_b").agg(F.count(F.lit(1)).alias("Count"))
 
 
+def frequent_pair_counts(baskets: DataFrame, n: int = 15, probes: int = 200) -> DataFrame:
+    """Counts of the ``n`` most frequent pairs, those tied with the last of them, and some more.
+
+    A pair is never on more invoices than its rarer item. So the pairs of the ``probes`` most
+    frequent items are counted first; the n-th of these counts is one that any better pair must
+    reach, and items on fewer invoices are left out before the rest is paired.
+    """
+    lines = stable(baskets.select("InvoiceNo", F.explode("items").alias("item")))
+    items = stable(lines.groupBy("item").agg(F.count(F.lit(1)).alias("invoices")))
+
+    def counted(some: DataFrame) -> DataFrame:
+        rows = lines.join(some.select("item"), "item", "left_semi")
+        return pair_counts(basket_pairs(rows.groupBy("InvoiceNo").agg(F.array_sort(F.collect_list("item")).alias("items"))))
+
+    probed = counted(items.orderBy(F.desc("invoices"), "item").limit(probes)).orderBy(F.desc("Count")).limit(n)
+    found, least = probed.agg(F.count(F.lit(1)), F.min("Count")).first()
+    return counted(items.where(F.col("invoices") >= (least if found == n else 0)))
+
+
 def _label(a, b):
     return F.concat(a, F.lit(" + "), b)
 

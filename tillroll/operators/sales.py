@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import WEEKDAYS, day_number, month_start
@@ -43,23 +43,27 @@ def peak_weekday(clean: DataFrame) -> DataFrame:
             .limit(1).select("Weekday", "TotalPrice"))
 
 
-def _month_spine(clean: DataFrame) -> DataFrame:
-    """Month starts from the earliest to the latest clean month, one row each."""
-    bounds = clean.agg(month_start(F.min("InvoiceDate")).alias("lo"),
-                       month_start(F.max("InvoiceDate")).alias("hi"))
-    return bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+def _months(first: str, last: str) -> Column:
+    return F.explode(F.sequence(F.col(first), F.col(last), F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+
+
+def _by_month() -> list[Column]:
+    """Aggregates of monthly rows: their first and last month, and a map from month to revenue,
+    whose size the calendar bounds."""
+    revenues = F.map_from_entries(F.collect_list(F.struct("month_start", "Revenue")))
+    return [F.min("month_start").alias("first"), F.max("month_start").alias("last"), revenues.alias("revenues")]
+
+
+def _filled(rows: DataFrame, *keys: str) -> DataFrame:
+    rows = rows.select(*keys, _months("first", "last"), "revenues")
+    return rows.select(*keys, F.last_day("month_start").alias("Month"),
+                       F.coalesce(F.col("revenues")[F.col("month_start")], F.lit(0.0)).alias("Revenue"))
 
 
 def monthly_revenue(clean: DataFrame) -> DataFrame:
     """Revenue per calendar month labelled by month end, empty months inside the range 0."""
-    agg = clean.groupBy(month_start(F.col("InvoiceDate")).alias("month_start")).agg(
-        F.sum("TotalPrice").alias("Revenue"))
-    spine = _month_spine(clean)
-    return spine.join(agg, "month_start", "left").select(
-        F.last_day("month_start").alias("Month"),
-        F.coalesce("Revenue", F.lit(0.0)).alias("Revenue"),
-    )
+    months = clean.groupBy(month_start(F.col("InvoiceDate")).alias("month_start")).agg(F.sum("TotalPrice").alias("Revenue"))
+    return _filled(months.agg(*_by_month()).where(F.col("first").isNotNull()))
 
 
 def revenue_window(clean: DataFrame) -> DataFrame:
@@ -84,22 +88,12 @@ def hour_weekday_revenue(clean: DataFrame) -> DataFrame:
 
 
 def country_monthly_revenue(clean: DataFrame) -> DataFrame:
-    """Monthly revenue per country over the common month range, zero-filled.
-
-    Each country row expands the global month range with a generator; the sparse
-    (country, month) aggregate is then left-joined onto that grid.
-    """
-    agg = clean.groupBy("Country", month_start(F.col("InvoiceDate")).alias("month_start")).agg(
+    """Monthly revenue per country over the common month range, zero-filled."""
+    months = clean.groupBy("Country", month_start(F.col("InvoiceDate")).alias("month_start")).agg(
         F.sum("TotalPrice").alias("Revenue"))
-    bounds = clean.agg(month_start(F.min("InvoiceDate")).alias("lo"),
-                       month_start(F.max("InvoiceDate")).alias("hi"))
-    countries = agg.select("Country").distinct()
-    grid = countries.crossJoin(F.broadcast(bounds)).select(
-        "Country", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
-    return grid.join(agg, ["Country", "month_start"], "left").select(
-        "Country", F.last_day("month_start").alias("Month"),
-        F.coalesce("Revenue", F.lit(0.0)).alias("Revenue"),
-    )
+    everywhere = Window.partitionBy()  # over one row per country
+    countries = months.groupBy("Country").agg(*_by_month())
+    return _filled(countries.withColumns({"first": F.min("first").over(everywhere), "last": F.max("last").over(everywhere)}), "Country")
 
 
 def country_top_products(clean: DataFrame, n: int = 5) -> DataFrame:
@@ -120,6 +114,17 @@ def approx_country_customers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def revenue_restatements(accepted: DataFrame) -> DataFrame:
+    """What each month's revenue was known to be at later month ends: one row per sale month and
+    month in which lines of it were loaded, with what they added and the sum so far. ``accepted``
+    are the lines that the stream accepted, with loaded_at."""
+    months = accepted.groupBy(
+        month_start(F.col("InvoiceDate")).alias("sale_month"), month_start(F.col("loaded_at")).alias("load_month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("LineTotal").alias("revenue_added"))
+    so_far = Window.partitionBy("sale_month").orderBy("load_month").rowsBetween(Window.unboundedPreceding, 0)
+    return months.withColumn("revenue_known", F.sum("revenue_added").over(so_far))
+
+
 INVOICE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95, "p99": 0.99}
 
 

@@ -65,6 +65,8 @@ ORACLE_FILES: dict[str, str] = {
     "preview_rows": "plans/preview_rows.sql",
     "stream_valid_lines": "streaming/stream_valid_lines.sql",
     "stream_monthly_revenue": "streaming/stream_monthly_revenue.sql",
+    "revenue_bridge": "operators/revenue_bridge.sql",
+    "revenue_restatements": "operators/revenue_restatements.sql",
     "stream_customer_totals": "streaming/stream_customer_totals.sql",
 }
 

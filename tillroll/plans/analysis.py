@@ -87,7 +87,7 @@ def run_analysis(spark: SparkSession, clean: DataFrame, out_dir: str,
         "monthly_revenue": sales.monthly_revenue(clean),
         "cohort_counts": customers.cohort_counts(clean),
     }
-    counts = baskets.pair_counts(baskets.basket_pairs(baskets.invoice_baskets(clean)))
+    counts = baskets.frequent_pair_counts(baskets.invoice_baskets(clean))
     results["product_bundles"] = baskets.product_bundles(counts)
     for name, df in results.items():
         sinks.write_table(df, f"{out}/{name}")

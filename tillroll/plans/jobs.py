@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, cleaning, customers, model, products, sales, stats
+from tillroll.operators import baskets, bridge, cleaning, customers, demand, model, products, reach, sales, stats
 from tillroll.plans import analysis, pipeline, sql_reports, viewer
 from tillroll.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from tillroll.session import output_dir, stable
@@ -115,7 +115,7 @@ def country_repeat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.customer_rfm(customers.customer_kpis(_clean(spark, data_dir)))
+    return customers.customer_rfm(_kpis(spark, data_dir))
 
 
 # Products and invoices
@@ -128,6 +128,10 @@ def cancellation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.cancellation_report(_raw(spark, data_dir))
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.demand_forecast(_clean(spark, data_dir))
+
+
 def invoice_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.invoice_size_distribution(_clean(spark, data_dir))
 
@@ -177,6 +181,18 @@ def approx_country_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.approx_country_customers(_clean(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bridge.revenue_bridge(_raw(spark, data_dir))
+
+
+def period_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per country in each twelve months, from daily summaries that are stored first,
+    replacing earlier ones."""
+    daily = pipeline.save_result(spark, reach.daily_customers(_clean(spark, data_dir)),
+                                 result_path(spark, data_dir, "daily_customers"))
+    return reach.period_customers(daily)
+
+
 # SQL reports
 
 def sql_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +208,7 @@ def sql_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir)
+    clean = stable(_clean(spark, data_dir))
     return sql_reports.result_counts(sql_reports.run_named_sql(clean), customers.cohort_counts(clean))
 
 
@@ -211,7 +227,7 @@ def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = baskets.pair_counts(baskets.basket_pairs(baskets.invoice_baskets(_clean(spark, data_dir))))
+    counts = baskets.frequent_pair_counts(baskets.invoice_baskets(_clean(spark, data_dir)))
     return pipeline.save_result(spark, baskets.product_bundles(counts), result_path(spark, data_dir, "product_bundles"))
 
 
@@ -409,6 +425,10 @@ def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.customer_totals(spark, _stream_out(spark, data_dir))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.revenue_restatements(lines.accepted_lines(spark, _stream_out(spark, data_dir), with_load_time=True))
+
+
 # Whole runs and their pieces
 
 def run_named_sql(spark: SparkSession, data_dir: str) -> DataFrame:
