@@ -22,7 +22,7 @@ def written(rows: DataFrame) -> DataFrame:
     checkpoint, that lets each reader load only the columns that it needs."""
     spark = rows.sparkSession
     path = output_dir(spark, f"corpus/{spark.sparkContext.applicationId}-{uuid4().hex}")
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
