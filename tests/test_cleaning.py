@@ -2,10 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import RAW_DDL
 from tillroll.operators import cleaning
+from tillroll.plans import pipeline
+from tillroll.sources.tables import read_invoice_lines
 
 # Invented invoice lines covering each check, duplicates and caps.
 LINES = [
@@ -87,3 +90,11 @@ def test_describe_variables(spark):
     assert d["CustomerID"].missing == 1 and d["CustomerID"].data_type == "double"
     assert d["Quantity"].missing == 0  # NaN is a value, not missing
     assert d["row_id"].distinct_values == 12 and d["row_id"].position == 1
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_stored_report_equals_a_count_of_the_raw_lines(spark, data_root, out_dir, size):
+    raw = read_invoice_lines(spark, f"{data_root}/{size}")
+    run = pipeline.run_cleaning(raw, out_dir)
+    wanted = cleaning.cleaning_report(raw)
+    assert spark.read.schema(wanted.schema).json(run.report_path).collect() == wanted.collect()

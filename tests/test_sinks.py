@@ -53,6 +53,17 @@ def test_database_load_replaces_table(spark):
     assert sorted(back.collect()) == sorted(clean.collect())
 
 
+def test_database_load_that_stops_leaves_the_old_table(spark):
+    url = "jdbc:derby:memory:tillroll_stop;create=true"
+    sinks.write_jdbc_replace(spark.range(5), url, "numbers")
+    fails = spark.range(0, 1000, 1, 4).withColumn("id", F.when(F.col("id") == 900, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="stopped"):
+        sinks.write_jdbc_replace(fails, url, "numbers")
+    assert sorted(r[0] for r in sinks.read_jdbc(spark, url, "numbers").collect()) == [0, 1, 2, 3, 4]
+    sinks.write_jdbc_replace(spark.range(7), url, "numbers")
+    assert sinks.read_jdbc(spark, url, "numbers").count() == 7
+
+
 def test_database_load_uses_credentials_and_reads_in_ranges(spark, data_root):
     from tillroll.plans import jobs
     url = "jdbc:derby:memory:tillroll_login;create=true"

@@ -152,6 +152,14 @@ def clean_transactions(raw: DataFrame, quantile: float = CAP_QUANTILE,
     return clean_from_stages(cleaning_stages(raw, quantile), keep_extra)
 
 
+REPORT_COLUMNS = [
+    "rows_raw", "missing_customer_id", "missing_invoice_date", "negative_or_zero_quantity",
+    "negative_or_zero_price", "duplicate_rows_removed", "country_standardized",
+    "quantity_cap_threshold", "unitprice_cap_threshold", "quantity_values_capped",
+    "unitprice_values_capped", "rows_clean",
+]
+
+
 def cleaning_report(raw: DataFrame, quantile: float = CAP_QUANTILE) -> DataFrame:
     """Twelve audit values of a cleaning run, as one row.
 
@@ -181,12 +189,20 @@ def report_from_stages(st: CleaningStages) -> DataFrame:
     out = funnel.crossJoin(dedup_stats).withColumn(
         "duplicate_rows_removed", F.col("_valid") - F.col("rows_clean")
     )
-    return out.select(
-        "rows_raw", "missing_customer_id", "missing_invoice_date", "negative_or_zero_quantity",
-        "negative_or_zero_price", "duplicate_rows_removed", "country_standardized",
-        "quantity_cap_threshold", "unitprice_cap_threshold", "quantity_values_capped",
-        "unitprice_values_capped", "rows_clean",
-    )
+    return out.select(*REPORT_COLUMNS)
+
+
+def report_from_rejected(st: CleaningStages, rejected: DataFrame) -> DataFrame:
+    """The report of :func:`report_from_stages`, from the reasons of the rejected lines, where
+    those are stored already; the raw lines are not read again. Counts taken from stored rows
+    also stay right when a lost executor's tasks run twice, as accumulated ones would not."""
+    counted = ["missing_customer_id", "missing_invoice_date", "negative_or_zero_quantity", "negative_or_zero_price"]
+    reason = F.col("reason")
+    funnel = rejected.agg(
+        F.count(F.lit(1)).alias("_rejected"), *[F.count_if(reason == r).alias(r) for r in counted],
+        F.count_if(reason == "duplicate").alias("duplicate_rows_removed"))
+    out = funnel.crossJoin(_dedup_stats(st)).withColumn("rows_raw", F.col("_rejected") + F.col("rows_clean"))
+    return out.select(*REPORT_COLUMNS)
 
 
 def _dedup_stats(st: CleaningStages) -> DataFrame:

@@ -68,8 +68,8 @@ def run_cleaning(raw: DataFrame, out_dir: str) -> CleaningRun:
     run = CleaningRun(f"{out}/clean", f"{out}/cleaning_report", f"{out}/quarantine")
     stages = cleaning.cleaning_stages(raw, stable_dedup=True)
     sinks.write_table(cleaning.clean_from_stages(stages), run.clean_path, ["InvoiceYear"])
-    sinks.write_json_report(cleaning.report_from_stages(stages), run.report_path)
-    sinks.write_table(cleaning.rejected_lines(raw, with_raw_columns=True), run.quarantine_path)
+    rejected = save_result(raw.sparkSession, cleaning.rejected_lines(raw, with_raw_columns=True), run.quarantine_path)
+    sinks.write_json_report(cleaning.report_from_rejected(stages, rejected), run.report_path)
     return run
 
 

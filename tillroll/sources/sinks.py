@@ -67,9 +67,38 @@ def write_json_report(df: DataFrame, path: str) -> None:
 
 
 def write_jdbc_replace(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
-    """Drop and recreate ``table`` in the database at ``url`` and insert every row."""
-    props = dict(properties or {})
-    df.write.mode("overwrite").option("truncate", "false").jdbc(url, table, properties=props)
+    """Replace ``table`` in the database at ``url`` with the rows of ``df``.
+
+    They are loaded into a second table, named with the suffix ``_loading``, which then takes the
+    name in one transaction. So a load that stops half-way leaves the old table whole, and
+    readers never see a part of the new one.
+    """
+    loading = f"{table}_loading"
+    df.write.mode("overwrite").option("truncate", "false").jdbc(url, loading, properties=dict(properties or {}))
+    _take_name(df.sparkSession, url, loading, table, properties or {})
+
+
+def _take_name(spark: SparkSession, url: str, new: str, table: str, properties: dict) -> None:
+    """Drop ``table``, if it exists, and give its name to the table ``new``."""
+    jvm = spark.sparkContext._jvm
+    jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
+    options = jdbc.JdbcOptionsInWrite(jvm.PythonUtils.toScalaMap({**properties, "url": url, "dbtable": table}))
+    connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).createConnectionFactory(options).apply(-1)
+    try:
+        exists = jdbc.JdbcUtils.tableExists(connection, options)
+        connection.setAutoCommit(False)
+        statement = connection.createStatement()
+        if exists:
+            statement.executeUpdate(f"DROP TABLE {table}")
+        name = table.rsplit(".", 1)[-1]
+        derby = url.startswith("jdbc:derby:")
+        statement.executeUpdate(f"RENAME TABLE {new} TO {name}" if derby else f"ALTER TABLE {new} RENAME TO {name}")
+        connection.commit()
+    except Exception:
+        connection.rollback()
+        raise
+    finally:
+        connection.close()
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
