@@ -1,3 +1,4 @@
+import hashlib
 import pickle
 import re
 
@@ -71,3 +72,13 @@ def test_largest_block_is_small():
     words = [f"word{k % 70_000}" for k in range(400_000)]
     index = contamination.BenchmarkSuffixes([(str(k), " ".join(words[k : k + 100]).encode()) for k in range(0, len(words), 100)], 13)
     assert len(pickle.dumps(index)) < 30_000_000
+
+
+def test_report_names_the_items_of_every_document(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    docs, items = (read(spark, folder, t) for t in ("documents", "benchmark"))
+    rows = brute_force(docs.select("doc_id", "text").collect(), items.select("item_id", "text").collect())
+    expected = {d: (n, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit > 0 and 20 * hit >= n) for d, n, hit, ids in rows}
+    found = contamination.contaminated_documents(spark, folder).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["n_items"], r["items_sha256"], r["contaminated"]) for r in found} == expected
+    assert any(r["contaminated"] for r in found)
