@@ -9,17 +9,21 @@ SHA-256 payload digests. ``filedesc`` becomes ``warcinfo``, a stored HTTP respon
 ``revisit`` records, which keep their HTTP headers only.
 
 Archives are written and read by Spark's own file sources, so any storage that Spark reaches
-will do. Lines that are no header are skipped up to the next header; a record that the file's
-end cuts off keeps what is there.
+will do. Damage never stops a job. Every record has a ``problem``, null if it is whole: one that
+the file's end cuts off keeps what is there, and so does one whose payload differs from its
+stored digest. Bytes that belong to no readable record are skipped up to the next record and
+listed as one row of type ``damaged`` with their number in ``payload_bytes``.
 """
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import uuid
+import zlib
+from base64 import b32encode
 from collections.abc import Iterator
+from hashlib import new as new_hash
 from hashlib import sha256
 
 import pyarrow as pa
@@ -28,16 +32,19 @@ from pyspark.sql import functions as F
 
 _FIRST_VERSION = [b"url", b"ip-address", b"archive-date", b"content-type", b"archive-length"]
 _HTTP_END = re.compile(rb"\r?\n\r?\n")
+_DATE = re.compile(rb"\d{8,14}")
+_MEMBER = b"\x1f\x8b\x08"  # how a gzip member begins
+_PIECE = 1 << 20
 _BATCH_BYTES = 16_000_000
 _END = "\r\n\r\n"
 
 _ARC_SCHEMA = pa.schema([
     ("record_id", pa.string()), ("type", pa.string()), ("date", pa.string()), ("uri", pa.string()), ("ip", pa.string()),
-    ("media_type", pa.string()), ("digest", pa.string()), ("payload_bytes", pa.int64()), ("http", pa.binary()), ("payload", pa.binary()),
+    ("media_type", pa.string()), ("digest", pa.string()), ("payload_bytes", pa.int64()), ("http", pa.binary()), ("payload", pa.binary()), ("problem", pa.string()),
 ])
 _WARC_SCHEMA = pa.schema([
     ("record_id", pa.string()), ("type", pa.string()), ("date", pa.string()), ("uri", pa.string()), ("refers_to", pa.string()),
-    ("digest", pa.string()), ("payload_bytes", pa.int64()), ("http", pa.binary()), ("payload", pa.binary()),
+    ("digest", pa.string()), ("payload_bytes", pa.int64()), ("http", pa.binary()), ("payload", pa.binary()), ("problem", pa.string()),
 ])
 _SQL = {pa.string(): "string", pa.int64(): "long", pa.binary(): "binary"}
 
@@ -53,60 +60,177 @@ def _split_http(body: bytes) -> tuple[bytes, bytes]:
     return b"", body
 
 
+class _Unpacked(io.RawIOBase):
+    """The unpacked bytes of a gzip file. Where a member is damaged or other bytes follow it,
+    reading goes on at the next member; ``damaged_at`` is the first such place."""
+
+    def __init__(self, data: bytes):
+        self.data, self.at, self.damaged_at = data, 0, None
+        self.member, self.start, self.waiting = None, 0, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def _damage(self, at: int) -> None:
+        self.member, self.waiting = None, b""
+        self.damaged_at = at if self.damaged_at is None else self.damaged_at
+
+    def readinto(self, room: memoryview) -> int:
+        while True:
+            if self.member is None:
+                start = self.data.find(_MEMBER, self.at)
+                start = len(self.data) if start < 0 else start
+                if self.data[self.at : start].strip(b"\0"):
+                    self._damage(self.at)
+                self.at = self.start = start
+                if start == len(self.data):
+                    return 0
+                self.member = zlib.decompressobj(zlib.MAX_WBITS | 16)
+            if not self.waiting:
+                self.waiting = self.data[self.at : self.at + _PIECE]
+                self.at += len(self.waiting)
+            ended = not self.waiting
+            try:
+                out = self.member.decompress(self.waiting, len(room))
+            except zlib.error:
+                self.at = self.start + 1
+                self._damage(self.start)
+                continue
+            self.waiting = self.member.unconsumed_tail
+            if self.member.eof:
+                self.at -= len(self.member.unused_data)
+                self.member, self.waiting = None, b""
+            elif ended and not out:
+                self._damage(self.start)
+            if out:
+                room[: len(out)] = out
+                return len(out)
+
+
+class _Archive:
+    """Lines and bodies of an archive, plain or compressed, and a count of what was skipped."""
+
+    def __init__(self, data: bytes):
+        self.packed = _Unpacked(data) if data[:2] == _MEMBER[:2] else None
+        self.stream = io.BufferedReader(self.packed, _PIECE) if self.packed else io.BytesIO(data)
+        self.at = self.skipped = 0
+
+    def line(self) -> bytes:
+        line = self.stream.readline()
+        self.at += len(line)
+        return line
+
+    def body(self, length: int) -> tuple[bytes, str | None]:
+        """The next bytes, and a problem if there are fewer. A damaged length can be huge, so
+        no memory is set aside for it."""
+        parts, left = [], length
+        while left and (part := self.stream.read(min(left, _PIECE))):
+            parts.append(part)
+            left -= len(part)
+        self.at += length - left
+        return b"".join(parts), f"cut off {left} bytes before its end" if left else None
+
+    def skip(self, line: bytes) -> None:
+        self.skipped += len(line) if line.strip() else 0
+
+    def damage(self, ended: bool = False) -> Iterator[dict]:
+        """A row for what was skipped since the last record, and at the end for damaged compression."""
+        row = {"type": "damaged", "http": b"", "payload": b""}
+        if self.skipped:
+            yield row | {"payload_bytes": self.skipped, "problem": f"no record in the lines before byte {self.at}"}
+            self.skipped = 0
+        if ended and self.packed and self.packed.damaged_at is not None:
+            yield row | {"payload_bytes": None, "problem": f"damaged compression from byte {self.packed.damaged_at} on"}
+
+
+def _arc_header(line: bytes, fields: list[bytes]) -> dict[bytes, bytes] | None:
+    """The named values of a header line, or None if it is none. Its URL and its content type
+    can hold spaces; the date between them, with enough values on either side, tells them apart."""
+    words, place = line.split(b" "), fields.index(b"archive-date")
+    after = len(fields) - place - 1
+    for k in range(len(words) - after - 1, place - 1, -1):
+        if _DATE.fullmatch(words[k]):
+            extra = len(words) - k - after
+            url = b" ".join(words[: k - place + 1])
+            media = b" ".join(words[k + 1 : k + 1 + extra])
+            return dict(zip(fields, [url, *words[k - place + 1 : k + 1], media, *words[k + 1 + extra :]], strict=True))
+    return None
+
+
 def arc_records(name: str, data: bytes) -> Iterator[dict]:
     """The records of one ARC file, of either version, plain or compressed."""
-    if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
-    fields, at = _FIRST_VERSION, 0
-    while at < len(data):
-        end = data.find(b"\n", at)
-        end = len(data) if end < 0 else end
-        line, start, at = data[at:end].rstrip(b"\r"), at, end + 1
+    archive, fields = _Archive(data), _FIRST_VERSION
+    while raw := archive.line():
+        line, start = raw.rstrip(b"\r\n"), archive.at - len(raw)
         length = line.rpartition(b" ")[2]
-        if not length.isdigit():
+        names_fields = line.startswith(b"filedesc:")
+        if not length.isdigit() or not (names_fields or _arc_header(line, fields)):
+            archive.skip(raw)
             continue
-        body = data[at : at + int(length)]
-        if line.startswith(b"filedesc:"):
-            fields = body.split(b"\n")[1].lower().split() if body.count(b"\n") > 1 else fields
-        values = dict(zip(fields, line.rsplit(b" ", len(fields) - 1), strict=False))
-        date = values.get(b"archive-date", b"").decode("ascii", "replace")
-        if len(values) < len(fields) or not re.fullmatch(r"\d{8,14}", date):
-            continue
-        at += int(length)
+        yield from archive.damage()
+        body, problem = archive.body(int(length))
+        if names_fields:
+            named = body.split(b"\n")[1].lower().split() if body.count(b"\n") > 1 else []
+            fields = named if b"archive-date" in named[1:-1] else fields
+        values = _arc_header(line, fields) or {b"url": line.split(b" ")[0]}
         http, payload = _split_http(body)
-        date = date.ljust(14, "0")
+        date = values.get(b"archive-date", b"").decode().ljust(14, "0")
         yield {
             "record_id": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{start}')}>",
-            "type": "warcinfo" if line.startswith(b"filedesc:") else "response" if http else "resource",
+            "type": "warcinfo" if names_fields else "response" if http else "resource",
             "date": f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:]}Z",
             "uri": values[b"url"].decode("utf-8", "replace"),
             "ip": values.get(b"ip-address", b"").decode("utf-8", "replace"),
             "media_type": values.get(b"content-type", b"").decode("utf-8", "replace"),
-            "digest": sha256(payload).hexdigest(), "payload_bytes": len(payload), "http": http, "payload": payload,
+            "digest": sha256(payload).hexdigest(), "payload_bytes": len(payload), "http": http, "payload": payload, "problem": problem,
         }
+    yield from archive.damage(ended=True)
+
+
+def _agrees(payload: bytes, digest: str) -> bool:
+    """Whether a payload has the stored digest, written in base 16 or 32; unknown kinds pass."""
+    kind, _, value = digest.partition(":")
+    if kind.lower() not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = new_hash(kind.lower(), payload).digest()
+    return value.lower() == found.hex() or value.upper().rstrip("=") == b32encode(found).decode().rstrip("=")
 
 
 def warc_records(data: bytes) -> Iterator[dict]:
-    """The records of one WARC file, plain or compressed, by their declared lengths. The
-    payload of a revisit is stored elsewhere; its size is what its HTTP headers declare."""
-    file = io.BytesIO(data)
-    stream = gzip.GzipFile(fileobj=file) if data[:2] == b"\x1f\x8b" else file
-    while line := stream.readline():
+    """The records of one WARC file, plain or compressed, by their declared lengths. The digest
+    is that of the payload as stored. The payload of a revisit is stored elsewhere: its digest
+    is the declared one, and its size is what its HTTP headers declare."""
+    archive = _Archive(data)
+    while line := archive.line():
         if not line.startswith(b"WARC/"):
+            archive.skip(line)
             continue
-        named = {}
-        while (line := stream.readline()).strip():
+        named, header = {}, [line]
+        while (line := archive.line()).strip():
             name, _, value = line.partition(b":")
             named[name.lower()] = value.strip().decode("utf-8", "replace")
-        http, payload = _split_http(stream.read(int(named[b"content-length"])))
-        size = len(payload)
-        if named[b"warc-type"] == "revisit":
+            header.append(line)
+        length, kind, record_id = (named.get(n, "") for n in (b"content-length", b"warc-type", b"warc-record-id"))
+        if not (re.fullmatch("[0-9]+", length) and kind and record_id):
+            archive.skip(b"".join(header))
+            continue
+        yield from archive.damage()
+        body, problem = archive.body(int(length))
+        http, payload = _split_http(body)
+        size, digest = len(payload), named.get(b"warc-payload-digest")
+        if kind == "revisit":
             declared = re.search(rb"(?im)^content-length:\s*(\d+)", http)
             size = int(declared[1]) if declared else None
+        else:
+            found = f"sha256:{sha256(payload).hexdigest()}"
+            if digest and digest != found and not _agrees(payload, digest):
+                problem = problem or f"payload differs from its digest {digest}"
+            digest = found
         yield {
-            "record_id": named[b"warc-record-id"], "type": named[b"warc-type"], "date": named.get(b"warc-date"), "uri": named.get(b"warc-target-uri"),
-            "refers_to": named.get(b"warc-refers-to"), "digest": named.get(b"warc-payload-digest"), "payload_bytes": size, "http": http, "payload": payload,
+            "record_id": record_id, "type": kind, "date": named.get(b"warc-date"), "uri": named.get(b"warc-target-uri"),
+            "refers_to": named.get(b"warc-refers-to"), "digest": digest, "payload_bytes": size, "http": http, "payload": payload, "problem": problem,
         }
+    yield from archive.damage(ended=True)
 
 
 def _batches(records: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -148,8 +272,8 @@ def convert_arcs(files: DataFrame, path: str, rank: Column | None = None, least_
 
     Of responses with equal payloads of at least ``least_bytes``, the one with the smallest
     ``rank`` (a column over the records; by default the capture date) is stored whole and the
-    others revisit it; smaller payloads are all stored."""
-    records = read_arcs(files)
+    others revisit it; smaller payloads are all stored. :func:`read_arcs` lists what is damaged."""
+    records = read_arcs(files).where(F.col("type") != "damaged")
     copies = _original_copies(records, F.col("date") if rank is None else rank, least_bytes)
     rows = records.join(copies, "record_id", "left")
     again = F.col("refers_to").isNotNull()
