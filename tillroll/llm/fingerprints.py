@@ -1,16 +1,19 @@
 """Document fingerprints: Merkle trees over sections and paragraphs.
 
 A text is cut, without losing a character, into sections at blank lines, paragraphs at line
-ends, and runs of words as leaves, short ones first so that short texts have several. Every node's digest covers its children's digests,
-so equal roots mean equal texts, and where roots differ the differing branches show which
-paragraphs were edited. The fingerprint writes the root and each leaf's short digest:
+ends, and runs of words as leaves, short ones first so that short texts have several. Every
+node's digest covers its children's digests, so equal roots mean equal texts, and where roots
+differ the differing branches show which paragraphs were added, removed or moved. The fingerprint writes the root and each leaf's short digest:
 ``root:leaves,leaves|leaves`` with ``,`` between paragraphs and ``|`` between sections. The
 likeness of two fingerprints is the share of leaves they have in common. A null text counts
-as empty; two empty texts are alike.
+as empty; two empty texts are alike. Document ids can be of any type with an order; rows that
+repeat an id, or have none, each have a result of their own.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from hashlib import blake2b, sha256
 from itertools import pairwise
@@ -57,17 +60,52 @@ def likeness(one: str, other: str) -> float:
     return min(2 * len(a & b) / (len(a) + len(b)), 0.999)
 
 
-def edited_paragraphs(old: str, new: str) -> list[tuple[int, int]]:
-    """Section and paragraph numbers of ``new`` whose branch ``old`` does not have."""
+def _paragraphs(print_: str) -> list[tuple[int, int, str]]:
+    """Section, place in it and leaves of every paragraph."""
+    sections = print_.partition(":")[2].split("|")
+    return [(s, p, leaves) for s, section in enumerate(sections) for p, leaves in enumerate(section.split(","))]
+
+
+def _in_order(places: list[int]) -> set[int]:
+    """Positions of a longest increasing run of ``places``."""
+    tails, ends, before = [], [], []
+    for at, place in enumerate(places):
+        k = bisect_left(tails, place)
+        before.append(ends[k - 1] if k else None)
+        tails[k : k + 1], ends[k : k + 1] = [place], [at]
+    kept, at = set(), ends[-1] if ends else None
+    while at is not None:
+        kept.add(at)
+        at = before[at]
+    return kept
+
+
+def edits(old: str, new: str) -> list[dict]:
+    """Where two texts differ, by their fingerprints: ``removed`` paragraphs, with their section
+    and place in the old text, then those ``added`` or ``moved``, and those where a section was
+    ``split`` from the one before or ``joined`` to it, with their place in the new text. A changed
+    paragraph is removed and added. The fewest paragraphs that explain a new order are moved."""
     if old.partition(":")[0] == new.partition(":")[0]:
         return []
-    known = {p for section in old.partition(":")[2].split("|") for p in section.split(",")}
-    return [
-        (s, p)
-        for s, section in enumerate(new.partition(":")[2].split("|"))
-        for p, paragraph in enumerate(section.split(","))
-        if paragraph not in known
-    ]
+    was, now = _paragraphs(old), _paragraphs(new)
+    same = 0  # branches alike at the beginning need no comparison
+    while same < min(len(was), len(now)) and was[same] == now[same]:
+        same += 1
+    waiting = defaultdict(deque)
+    for at, (_, _, leaves) in enumerate(was[same:], same):
+        waiting[leaves].append(at)
+    origins = [waiting[leaves].popleft() if waiting[leaves] else None for _, _, leaves in now[same:]]
+    matched = [o for o in origins if o is not None]
+    kept = {matched[k] for k in _in_order(matched)}
+    found = [("removed", *was[at][:2]) for at in sorted(at for left in waiting.values() for at in left)]
+    for at, (origin, (section, place, _)) in enumerate(zip(origins, now[same:], strict=True), same):
+        if origin is None:
+            found.append(("added", section, place))
+        elif origin not in kept:
+            found.append(("moved", section, place))
+        elif at and origin and (place == 0) != (was[origin][1] == 0):
+            found.append(("joined" if place else "split", section, place))
+    return [{"change": c, "section": s, "paragraph": p} for c, s, p in found]
 
 
 def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -91,11 +129,14 @@ def beside_next(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    number = F.col("doc_id").cast("double")
-    cuts = rows.select(number.alias("n")).approxQuantile("n", [k / (2 * parts) for k in range(1, 2 * parts)], 0.1 / parts)
-    bounds = F.lit(sorted(set(cuts), reverse=True) or [0.0])
-    bucket = F.when(number.isNull(), F.size(bounds)).otherwise(F.size(F.filter(bounds, lambda b: b > number)))
-    rows = rows.withColumn("bucket", bucket)
+    # Some ids, picked by their hash, set the bounds of about equal buckets.
+    some = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id")).limit(100 * parts).collect()
+    ids = sorted(r["doc_id"] for r in some)
+    cuts = sorted({ids[k * len(ids) // (2 * parts)] for k in range(1, 2 * parts)} if ids else set(), reverse=True)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    bounds = F.array(*map(F.lit, cuts)).cast(f"array<{kind}>")
+    bucket = F.size(F.filter(bounds, lambda b: b > F.col("doc_id")))
+    rows = rows.withColumn("bucket", F.when(F.col("doc_id").isNull(), len(cuts)).otherwise(bucket))
     heads = sorted(rows.groupBy("bucket").agg(F.max("doc_id").alias("head")).collect())
     before = {row["bucket"]: heads[k - 1]["bucket"] for k, row in enumerate(heads)}
     if not heads:
@@ -117,10 +158,12 @@ def beside_next(docs: DataFrame) -> DataFrame:
 
 def edit_likeness(docs: DataFrame) -> DataFrame:
     """Every document's fingerprint beside that of an edited copy, whose second half is
-    replaced by the beginning of the next document, and how alike the fingerprint is to
-    the copy's and to the next document's."""
+    replaced by the beginning of the next document, how alike the fingerprint is to the
+    copy's and to the next document's, and the edited places (see :func:`edits`)."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "edits"]
+    places = pa.list_(pa.struct([("change", pa.string()), ("section", pa.int32()), ("paragraph", pa.int32())]))
+    types = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), places]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None  # the row that still waits for its successor
@@ -139,14 +182,17 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
                     ids.append(old_id)
                     out.append((
                         len(old), sha256(edited.encode("utf-8")).hexdigest(), old_print, edited_print,
-                        likeness(old_print, edited_print), likeness(old_print, print_),
+                        likeness(old_print, edited_print), likeness(old_print, print_), edits(old_print, edited_print),
                     ))
                 last = (bucket, extra, doc, text, print_)
             if ids:
-                columns = [pa.array(c) for c in zip(*out, strict=True)]
+                columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(ids, batch.schema.field("doc_id").type), *columns], names=names)
 
-    schema = f"doc_id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    schema = (
+        f"doc_id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+        "near_edited double, near_next double, edits array<struct<change: string, section: int, paragraph: int>>"
+    )
     return beside_next(docs).mapInArrow(run, schema)
 
 
