@@ -29,6 +29,15 @@ def test_quality(spark, data_root):
     assert recall > 0.9 and alarms < 0.3
 
 
+def test_quality_cut_follows_the_share_of_poor_documents(spark):
+    """Of 5000 documents 4 % are poor, far fewer than in a balanced sample."""
+    scores = spark.range(5000).selectExpr("id doc_id", "double(id) score")
+    labels = spark.range(5000).selectExpr("id doc_id", "int(id >= 200) quality")
+    assert quality.score_cut(scores, labels) == pytest.approx(200, abs=5)
+    few = labels.where("doc_id in (150, 180, 300, 420)")
+    assert 180 < quality.score_cut(scores, few) < 300
+
+
 def test_language(spark, data_root):
     folder = f"{data_root}/sf0.1"
     found = language_id.document_languages(spark, folder).where("held_out").join(read(spark, folder, "documents"), "doc_id")

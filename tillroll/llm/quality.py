@@ -1,9 +1,9 @@
 """Quality ranking from preference pairs (Bradley-Terry).
 
 Every pair of a good and a bad labelled document is a preference. Logistic loss on the
-difference of the two documents' features gives weights, and so a score for any text; the
-cut between keeping and dropping is the quantile of the sample's scores at its share of bad
-documents. Features describe how a whole text is written (letter cases, symbols, repeated
+difference of the two documents' features gives weights, and so a score for any text. The
+weights are learned from a bounded sample. The cut between keeping and dropping is the quantile
+of the scores of all labelled documents at their share of bad ones. Features describe how a whole text is written (letter cases, symbols, repeated
 phrases and lines), not what it says, so they hold for any language.
 
 Null and empty texts have the features of an empty text. Without labels of both classes
@@ -12,7 +12,7 @@ every text scores 0.5.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -95,18 +95,37 @@ def fit(texts: list[str], good: np.ndarray, rivals: int = 20, rounds: int = 15)
 
 
 def learn(docs: DataFrame, labels: DataFrame, per_class: int = 1500, max_chars: int = 50_000) -> PairwiseRanking:
-    """Fit on about ``per_class`` labelled documents of each class, of up to ``max_chars``."""
-    return fit(*labelled_texts(docs, labels, "quality", per_class, max_chars))
+    """Fit the weights on about ``per_class`` labelled documents of each class, of up to
+    ``max_chars``, and take the cut over all labelled documents."""
+    texts, good = labelled_texts(docs, labels, "quality", per_class, max_chars)
+    model = fit(texts, good)
+    if good.any() and not good.all():
+        model.cut = score_cut(_scored(docs, model.strength), labels)
+    return model
+
+
+def score_cut(scores: DataFrame, labels: DataFrame, steps: int = 1000) -> float:
+    """The value between labelled documents' scores that leaves their share of bad ones below
+    it, exact to one in ``steps`` of them."""
+    known = scores.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
+    grid = F.percentile_approx("score", [k / steps for k in range(steps + 1)], 20 * steps)
+    values, bad = known.agg(grid, F.avg((F.col("quality") == 0).cast("int"))).first()
+    at = min(int(bad * steps + 1e-9), steps - 1)
+    return (values[at] + values[at + 1]) / 2
 
 
 def score_quality(docs: DataFrame, model: PairwiseRanking, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id and score (0 to 1, higher is better) of every row."""
+    return _scored(docs, model.score, doc_id, text)
+
+
+def _scored(docs: DataFrame, score: Callable[[list[bytes | None]], np.ndarray], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = source.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array(model.score(texts_of(batch, "text")))
+            scores = pa.array(score(texts_of(batch, "text")))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], names=["doc_id", "score"])
 
     return source.mapInArrow(run, f"doc_id {kind}, score double")
