@@ -1,8 +1,8 @@
 """Main text of web pages by a recurrent block labeller.
 
 A page becomes the sequence of its blocks: runs of text between block-level tags. Each block
-is described by hashed vectors of its tag path (elements with their class, id and role names)
-and of its words, and by its length and share of linked text. A bidirectional LSTM reads the
+is described by vectors of its tag path (elements with their class, id and role names)
+and of its hashed words, and by its length and share of linked text. A bidirectional LSTM reads the
 whole sequence and labels every block as main text or page furniture, so that the decision
 about a block rests on the document around it.
 
@@ -49,14 +49,15 @@ _MAIN = "article main content post entry story text blog news copy body".split()
 _APART = {
     "nav": "nav menu navbar navigation breadcrumb breadcrumbs pagination tabs toc links".split(),
     "header": "header masthead top banner logo brand".split(),
-    "footer": "footer bottom copyright legal imprint colophon".split(),
-    "aside": "aside sidebar rail widget related recommended popular trending more".split(),
+    "footer": "footer bottom copyright legal imprint colophon contentinfo".split(),
+    "aside": "aside sidebar rail widget related recommended popular trending more complementary".split(),
     "div": "cookie cookies consent notice gdpr alert modal popup overlay message privacy".split(),
     "ins": "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion".split(),
     "form": "form search login signup subscribe newsletter contact".split(),
     "section": "comments comment replies reply discussion responses reader feedback share social".split(),
 }
 _FURNITURE = frozenset(n for names in _APART.values() for n in names) - {"top", "more", "text", "message", "reader", "links", "brand", "legal", "bottom"}
+_JOINED = tuple(n for names in (_MAIN, *_APART.values()) for n in names if len(n) > 3 or n == "nav")
 
 _ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+"""
 _MARKUP = re.compile(
@@ -72,10 +73,25 @@ _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _PATH, _WORDS, _HIDDEN = 256, 64, 12
 _SIZE = _PATH + _WORDS + 4
+# Telling names and frequent elements have a column of their own; all others share the rest.
+_COLUMNS = {n: k for k, n in enumerate(sorted(
+    {*_MAIN, *(n for names in _APART.values() for n in names)}
+    | {f"<{tag}" for tag in "html head title body div section article main p h1 h2 h3 ul ol li table tr td blockquote nav header footer aside form".split()}
+))}
 _REMEMBERED = 200_000
 _CELLS = 40_000
 
 
+def _names(attributes: str) -> list[str]:
+    """The words in an element's names. Those that pages run together, as in ``commentlist``,
+    count as the telling words at their beginning and end."""
+    out: list[str] = []
+    for word in (p.lower() for p in _PART.findall(attributes)):
+        told = [] if word in _JOINED else [n for n in _JOINED if word.startswith(n) or word.endswith(n)]
+        out += told or [word]
+    return out
+
+
 class _Paths:
     """Tag paths as numbers; each remembers its names and its hashed vector."""
 
@@ -92,13 +108,14 @@ class _Paths:
         key = (parent, tag, named)
         if key not in self.known:
             self.known[key] = number = len(self.names)
-            own = ("<" + tag, tag, *(p.lower() for p in _PART.findall(named)))
+            own = ("<" + tag, tag, *_names(named))
             self.names.append(self.names[parent] + own)
             if number == len(self.vectors):
                 self.vectors = np.concatenate([self.vectors, np.zeros_like(self.vectors)])
             self.vectors[number] = self.vectors[parent]
             for name in own:
-                self.vectors[number, crc32(name.encode()) % _PATH] = 1
+                shared = len(_COLUMNS) + crc32(name.encode()) % (_PATH - len(_COLUMNS))
+                self.vectors[number, _COLUMNS.get(name, shared)] = 1
         return self.known[key]
 
 
@@ -315,7 +332,7 @@ class BlockLabeller:
 
 def _as_marked(cutter: PageBlocks, html: str) -> tuple[list[tuple[str, int, float]], np.ndarray] | None:
     """Blocks and labels of a page that marks its main text by ``article`` or ``main``."""
-    blocks = cutter.cut(html)[:200]
+    blocks = cutter.cut(html)
     names = [set(cutter.paths.names[b[1]]) for b in blocks]
     main = np.array([bool({"<article", "<main"} & n) and not _FURNITURE & n for n in names], dtype=np.float32)
     return (blocks, main) if main.any() else None
@@ -341,15 +358,32 @@ def _laid_out(cutter: PageBlocks, texts: list[str], pick: np.random.Generator) -
     def element(parent: int, tag: str, name: str) -> int:
         if pick.random() < 0.3 and tag == name:
             return below(parent, tag, "")
-        other = some(["", "-wrapper", "-box", "-inner", " block", "-1", "-area", "-section", " site"])
+        other = some(["", "-wrapper", "-box", "-inner", " block", "-1", "-area", "-section", " site", "list", "right"])
         return below(parent, some(["div", "section", tag]), f'{some(["class", "id"])}="{name}{other}"')
 
+    def menu(parent: int) -> None:
+        """Links that only show by being links, under any element."""
+        if pick.random() < 0.4:
+            add(words(3, 12), below(parent, some(["p", "div", "center"]), "") if pick.random() < 0.6 else parent, pick.uniform(0.6, 1), False)
+            return
+        outer, inner = some([("ul", "li"), ("table", "td"), ("div", "div"), ("div", "p")])
+        for _ in range(pick.integers(2, 9)):
+            row = below(parent, outer, "")
+            add(words(1, 4), below(below(row, "tr", "") if inner == "td" else row, inner, ""), 1.0, False)
+
     def apart(parent: int) -> None:
+        if in_table or pick.random() < 0.25:
+            menu(parent)
+            return
         tag = some(list(_APART))
         path = element(parent, tag, some(_APART[tag]))
         kind = pick.random()
+        if pick.random() < 0.3:
+            add(words(1, 5), below(path, some(["h2", "h3", "h4"]), ""), 0.0, False)
+        if tag == "section" and kind < 0.4:
+            path = below(below(path, some(["ol", "ul"]), ""), "li", "")
         for _ in range(pick.integers(1, 7)):
-            if tag in ("nav", "aside") and kind < 0.7:
+            if kind < {"nav": 0.7, "aside": 0.35}.get(tag, 0) or kind > 0.9:
                 add(words(1, 4), below(below(path, "ul", ""), "li", ""), 1.0, False)
             elif tag == "form":
                 add(words(1, 4), below(path, some(["label", "button", "p"]), ""), 0.0, False)
@@ -358,14 +392,17 @@ def _laid_out(cutter: PageBlocks, texts: list[str], pick: np.random.Generator) -
                 if pick.random() < 0.5:
                     break
 
+    in_table = pick.random() < 0.12  # parts are cells side by side
     root = below(0, "html", "")
     add(words(3, 12), below(below(root, "head", ""), "title", ""), 0.0, False)
     body = below(root, "body", "")
     if pick.random() < 0.4:
         body = below(body, "div", some(['id="page"', 'class="wrapper"', 'class="container"', ""]))
+    if in_table:
+        body = below(below(below(body, "table", ""), "tr", ""), "td", "")
     for _ in range(pick.integers(0, 5)):
         apart(body)
-    path = element(body, some(["article", "main"]), some(_MAIN)) if pick.random() < 0.93 else below(body, "div", "")
+    path = body if in_table or pick.random() < 0.06 else element(body, some(["article", "main"]), some(_MAIN)) if pick.random() < 0.93 else below(body, "div", "")
     if pick.random() < 0.8:
         add(words(3, 14), below(path, some(["h1", "h2"]), ""), 0.0, True)
     for _ in range(pick.integers(1, 25)):
@@ -377,16 +414,16 @@ def _laid_out(cutter: PageBlocks, texts: list[str], pick: np.random.Generator) -
         elif kind < 0.22:
             add(words(2, 30), below(below(path, some(["ul", "ol", "blockquote", "table"]), ""), some(["li", "p", "td"]), ""), float(pick.random() < 0.1), True)
         else:
-            add(words(1, 12) if kind < 0.35 else some(texts), below(path, "p", "") if kind < 0.95 else path, 0.0, True)
+            add(words(1, 12) if kind < 0.35 else some(texts), below(path, "p", "") if kind < 0.95 else path, pick.uniform(0, 0.3) * (pick.random() < 0.2), True)
     for _ in range(pick.integers(0, 5)):
         apart(path if pick.random() < 0.2 else body)
     return blocks, np.array(labels, dtype=np.float32)
 
 
-def fit(pages: list[str], layouts: int = 1500) -> BlockLabeller:
+def fit(pages: list[str], layouts: int = 3000) -> BlockLabeller:
     """Learn from the given pages and from ``layouts`` made ones that hold their texts."""
     cutter, pick, model = PageBlocks(), np.random.default_rng(3), BlockLabeller()
-    texts = [b[0] for page in pages for b in cutter.cut(page)[:50]] or ["one two three four five six seven eight nine ten."]
+    texts = [b[0] for page in pages for b in cutter.cut(page)] or ["one two three four five six seven eight nine ten."]
     marked = [found for page in pages if (found := _as_marked(cutter, page))]
     made = [_laid_out(cutter, texts, pick) for _ in range(layouts)]
     model.fit([(cutter.describe(blocks), labels) for blocks, labels in [*marked, *made] if blocks])
