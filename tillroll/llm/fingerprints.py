@@ -130,7 +130,9 @@ def beside_next(docs: DataFrame) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # Some ids, picked by their hash, set the bounds of about equal buckets.
-    some = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id")).limit(100 * parts).collect()
+    share = 100 * parts / max(docs.count(), 1)
+    picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_007)) / 1_000_000_007 < share
+    some = docs.select("doc_id").where(F.col("doc_id").isNotNull() & picked).distinct().collect()
     ids = sorted(r["doc_id"] for r in some)
     cuts = sorted({ids[k * len(ids) // (2 * parts)] for k in range(1, 2 * parts)} if ids else set(), reverse=True)
     kind = docs.schema["doc_id"].dataType.simpleString()
