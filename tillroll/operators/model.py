@@ -49,15 +49,15 @@ def standard_scale(table: DataFrame, features: list[str] = FEATURES,
     return joined.select("CustomerID", "label", *zs)
 
 
-def _class_quotas(table: DataFrame, test_fraction: float) -> DataFrame:
-    """Test rows per class: floor(t * n_c / n), leftovers by largest remainder, ties to the
-    smaller label, with t = ceil(test_fraction * n). Integer arithmetic throughout."""
-    counts = table.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
+def class_quotas(counts: DataFrame, test_fraction: float) -> DataFrame:
+    """Test rows per class, from the rows n_c of each label: floor(t * n_c / n), leftovers by
+    largest remainder, ties to the smaller label, with t = ceil(test_fraction * n). Divides
+    integers, as doubles would round for very many customers."""
     total = F.sum("n_c").over(Window.partitionBy())
     t = F.ceil(F.lit(test_fraction) * total).cast("bigint")
     with_t = counts.withColumn("_n", total).withColumn("_t", t)
     base = with_t.withColumns({
-        "_base": F.floor(F.col("_t") * F.col("n_c") / F.col("_n")).cast("bigint"),
+        "_base": F.expr("(_t * n_c) div _n"),
         "_rem": (F.col("_t") * F.col("n_c")) % F.col("_n"),
     })
     leftover = F.col("_t") - F.sum("_base").over(Window.partitionBy())
@@ -82,8 +82,9 @@ def stratified_split(table: DataFrame, seed: int = 42, test_fraction: float = 0.
         "_b", F.shiftright(F.col("_h"), 64 - bucket_bits))
     buckets = rows.groupBy("label", "_b").agg(F.count(F.lit(1)).alias("_cnt"))
     wb = Window.partitionBy("label").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = table.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
     offsets = (buckets.withColumn("_before", F.sum("_cnt").over(wb) - F.col("_cnt"))
-               .join(F.broadcast(_class_quotas(table, test_fraction)), "label"))
+               .join(F.broadcast(class_quotas(counts, test_fraction)), "label"))
     tagged = rows.join(F.broadcast(offsets), ["label", "_b"])
     full = F.col("_before") + F.col("_cnt") <= F.col("quota")
     none = F.col("_before") >= F.col("quota")
