@@ -35,6 +35,7 @@ ORACLE_FILES: dict[str, str] = {
     "country_repeat_rates": "operators/country_repeat_rates.sql",
     "customer_rfm": "operators/customer_rfm.sql",
     "product_catalog": "operators/product_catalog.sql",
+    "product_recommendations": "operators/product_recommendations.sql",
     "cancellation_report": "operators/cancellation_report.sql",
     "invoice_size_distribution": "operators/invoice_size_distribution.sql",
     "order_totals": "operators/order_totals.sql",

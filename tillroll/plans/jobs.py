@@ -12,7 +12,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, bridge, cleaning, customers, demand, model, products, reach, sales, stats
+from tillroll.operators import (
+    baskets, bridge, cleaning, customers, demand, model, products, reach, recommendations, sales, stats,
+)
 from tillroll.plans import analysis, pipeline, sql_reports, viewer
 from tillroll.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from tillroll.session import output_dir, stable
@@ -132,6 +134,10 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_forecast(_clean(spark, data_dir))
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommendations.product_recommendations(stable(_clean(spark, data_dir)))
+
+
 def invoice_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.invoice_size_distribution(_clean(spark, data_dir))
 
