@@ -28,6 +28,23 @@ def test_marginals_sum_over_all_labellings():
     assert transitions == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("strength", [0.5, 2, 5])
+def test_chains_left_out_hold_no_evidence(strength):
+    pick = np.random.default_rng(8)
+    skipped = 0
+    for _ in range(50):
+        names = [f"w{k}" for k in range(30)]
+        weights = dict(zip(("=" + n for n in names), pick.normal(0, 2, 30).tolist(), strict=True))
+        model = toxicity.ToxicSpans(weights, -8.0, pick.normal(0, strength, (2, 2)))
+        texts = [pick.choice(names, n).tolist() for n in pick.integers(1, 60, 20)]
+        for words, found in zip(texts, model.token_chances([[w.encode() for w in t] for t in texts]), strict=True):
+            emission = np.array([[model.bias + weights["=" + w]] for w in words])
+            chance = toxicity.marginals(emission, np.array([len(words)]), model.change)[0][:, 0]
+            skipped += not found.any()
+            assert found == pytest.approx(chance) if found.any() else chance.max() <= 0.02
+    assert skipped
+
+
 def test_phrases_are_longest_matches():
     pick = np.random.default_rng(6)
     draw = lambda n: "".join(pick.choice(list("aabbcd "), n))

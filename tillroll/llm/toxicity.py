@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.tables import fold, keep_rows, labelled_texts, read, slices_by_size, texts_of
 
 _CHAIN = 64
+_LEAST = -30.0  # token weight
+_HEARD = 0.02  # smaller chances of a token are no evidence
 _TO_WORDS = bytes(b if chr(b).isalnum() and b < 128 or b >= 128 else 32 for b in range(256))
 _WORD = re.compile(rb"[^ ]+")
 _REMEMBERED = 300_000
@@ -109,7 +111,7 @@ def marginals(emission: np.ndarray, length: np.ndarray, change: np.ndarray) -> t
     """Chance of the toxic label at each place of each chain, and the expected number of
     each of the four transitions. ``emission`` is (place, chain); ``length`` gives each
     chain's tokens; ``change`` holds the transitions' weights, clean first."""
-    weight, go = np.exp(np.clip(emission, -30, 30)), np.exp(change)
+    weight, go = np.exp(np.clip(emission, _LEAST, 30)), np.exp(change)
     places, chains = emission.shape
     forward, back = np.empty((places, 2, chains)), np.ones((places, 2, chains))
     state = np.stack([np.ones(chains), weight[0]])
@@ -158,7 +160,7 @@ class ToxicSpans:
     @staticmethod
     def evidence(chance: np.ndarray) -> float:
         """Minus the log of the chance that no token is toxic, up to 8."""
-        return min(8.0, -np.log1p(-np.minimum(chance[chance > 0.02], 1 - 1e-9)).sum())
+        return min(8.0, -np.log1p(-np.minimum(chance[chance > _HEARD], 1 - 1e-9)).sum())
 
     def weigh_documents(self, evidence: list[float], toxic: np.ndarray, clean_weight: float = 3.0) -> None:
         """Fit how evidence becomes a document's score, by logistic regression in which a
@@ -172,19 +174,26 @@ class ToxicSpans:
         if theta[1] > 0:
             self.level, self.slope = theta.tolist()
 
+    def quiet(self) -> float:
+        """The token weight up to which no token's chance exceeds ``_HEARD``, whatever the labels
+        beside it: at most, both transitions speak for a toxic one as much as they can."""
+        before, after = self.change[:, 1] - self.change[:, 0], self.change[1] - self.change[0]
+        return float(np.log(_HEARD / (1 - _HEARD)) - max(before.max(), 0) - max(after.max(), 0))
+
     def token_chances(self, words: list[list[bytes]]) -> list[np.ndarray]:
+        """The chance of every token of each text to be toxic; 0 throughout chains in which no
+        token's exceeds ``_HEARD``, where these are known beforehand."""
         sizes = np.array([len(w) for w in words], dtype=np.int64)
         emission = np.concatenate([np.zeros(0), *(self._emissions(w) for w in words)])
         chance = np.zeros(len(emission))
         start, length = _chains(sizes)
-        place = np.arange(_CHAIN)[:, None]
+        place, quiet = np.arange(_CHAIN)[:, None], self.quiet()
         for a in range(0, len(start), 4096):
             s, n = start[a : a + 4096], length[a : a + 4096]
-            # A chain of words that all speak against a span by far has none.
             at = np.minimum(s + place, len(emission) - 1)
             inside = place < n
             grid = np.where(inside, emission[at], 0.0)
-            some = np.flatnonzero((np.where(inside, grid, -99).max(axis=0) > -7) | (self.change[1, 1] > 7))
+            some = np.flatnonzero((inside & (np.maximum(grid, _LEAST) > quiet)).any(axis=0))
             if len(some):
                 found, _ = marginals(grid[:, some], n[some], self.change)
                 chance[at[:, some][inside[:, some]]] = found[inside[:, some]]
