@@ -23,18 +23,20 @@ def invoice_baskets(clean: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 
 def basket_pairs(baskets: DataFrame, by: list[str] | None = None,
-                 slice_size: int = PAIR_SLICE) -> DataFrame:
+                 slice_size: int = PAIR_SLICE, tasks: int | None = None) -> DataFrame:
     """Every unordered pair (item_a < item_b) of each basket: k(k-1)/2 rows per basket.
 
     A basket of k items is cut into ceil(k / slice_size) slices of first items; slices are
     redistributed by (invoice, slice) and each slice pairs its items with all later ones.
+    Spark merges tasks by the size of the baskets, not of their pairs; ``tasks`` fixes their
+    number where that is far smaller.
     """
     keys = [*(by or []), "InvoiceNo"]
     multi = baskets.where(F.size("items") >= 2)
     sliced = multi.select(
         *keys, "items",
         F.explode(F.sequence(F.lit(0), F.floor((F.size("items") - 2) / slice_size).cast("int"))).alias("_slice"),
-    ).repartition(*[F.col(k) for k in keys], F.col("_slice"))
+    ).repartition(*([tasks] if tasks else []), *[F.col(k) for k in keys], F.col("_slice"))
     firsts = sliced.select(
         *keys, "items", "_slice",
         F.posexplode(F.slice("items", F.col("_slice") * slice_size + 1, slice_size)).alias("_pos", "item_a"),

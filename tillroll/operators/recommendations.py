@@ -15,6 +15,7 @@ from tillroll.session import stable
 # customers: what one task holds at a time.
 BLOCK_SIMILARITIES = 2_000_000
 BUCKET_PURCHASES = 1_000_000
+TASK_PAIRS = 2_000_000
 
 
 def numbered_products(bought: DataFrame, block_similarities: int = BLOCK_SIMILARITIES) -> DataFrame:
@@ -30,7 +31,9 @@ def numbered_products(bought: DataFrame, block_similarities: int = BLOCK_SIMILAR
 def product_similarities(baskets: DataFrame, products: DataFrame) -> DataFrame:
     """Both ways round for every two products with a common buyer: item, other, and the number of
     common buyers over the square root of the product of both numbers of buyers."""
-    pairs = pair_counts(basket_pairs(baskets.select(F.col("CustomerID").alias("InvoiceNo"), "items")))
+    size = F.size("items").cast("long")
+    tasks = (baskets.agg(F.sum(size * (size - 1) / 2).cast("long")).first()[0] or 0) // TASK_PAIRS + 1
+    pairs = pair_counts(basket_pairs(baskets.select(F.col("CustomerID").alias("InvoiceNo"), "items"), tasks=tasks))
     for side in ("a", "b"):
         pairs = pairs.join(products.select(F.col("item").alias(f"item_{side}"), F.col("buyers").alias(f"buyers_{side}")), f"item_{side}")
     similarity = (F.col("Count") / F.sqrt(F.col("buyers_a") * F.col("buyers_b"))).alias("similarity")
@@ -86,8 +89,9 @@ def product_recommendations(clean: DataFrame, n: int = 10, block_similarities: i
     best = asked.groupBy("block", "bucket").cogroup(similar.groupBy("block", "bucket")).applyInArrow(
         lambda left, right: _best_of_block(left, right, n), "CustomerID long, item long, score double")
 
-    named = best.join(products.select("item", "StockCode"), "item")
+    # Much recommended products are much repeated here, so the names are joined in one step that
+    # Spark can broadcast or split.
+    names = products.join(product_catalog(clean), "StockCode").select("item", "StockCode", "Description")
     rank = F.row_number().over(Window.partitionBy("CustomerID").orderBy(F.desc("score"), "StockCode"))
-    named = named.withColumn("rank", rank).where(F.col("rank") <= n)
-    return named.join(product_catalog(clean).select("StockCode", "Description"), "StockCode").select(
+    return best.join(names, "item").withColumn("rank", rank).where(F.col("rank") <= n).select(
         "CustomerID", "rank", "StockCode", "Description", "score")
