@@ -119,6 +119,14 @@ def test_distinct_invoices_aggregate_map_side(spark, data_root):
     assert "partial_sum" in plan and "partial_count(distinct" in plan
 
 
+def test_variables_are_counted_column_by_column(spark, data_root):
+    """No task holds the distinct values of several columns, nor reads columns it doesn't count."""
+    raw = read_table(spark, f"{data_root}/sf0.001", "invoice_lines")
+    plan = _plan(cleaning.describe_variables(raw))
+    assert "Expand" not in plan
+    assert sorted(re.findall(r"FileScan parquet \[(\w+)#\d+L?\]", plan)) == sorted(raw.columns)
+
+
 def test_workbook_decoding_is_the_only_python_stage(spark, data_root):
     plan = _plan(workbooks.decode_workbooks(read_table(spark, f"{data_root}/sf0.001", "workbook_files")))
     assert "MapInArrow" in plan or "PythonMapInArrow" in plan
