@@ -24,6 +24,25 @@ def test_pairs_of_large_baskets_are_sliced_exactly(spark):
     assert got == want
 
 
+def test_numbered_pairs_are_counted_like_any(spark):
+    """Made-up baskets of 0 to 40 numbers that lie on many shelves, some of them next to each other."""
+    pick = random.Random(5)
+    numbers = [*range(60, 70), *range(126, 130), *range(2**33, 2**33 + 130, 13)]
+    made = [(pick.choice(["France", "Spain", None]), str(i), sorted(pick.sample(numbers, pick.randrange(len(numbers))))) for i in range(60)]
+    df = spark.createDataFrame(made, "Country string, InvoiceNo string, items array<long>")
+    for by in ([], ["Country"]):
+        wanted = baskets.pair_counts(baskets.basket_pairs(df, by), by)
+        got = baskets.numbered_pair_counts(df, by)
+        assert got.columns == wanted.columns and got.count() > 200 and got.exceptAll(wanted).isEmpty() and wanted.exceptAll(got).isEmpty()
+
+
+def test_country_bundles_settle_ties_by_description(spark):
+    """Made-up invoices; one is under two countries, and capitals sort before small letters."""
+    lines = [("France", "1", d) for d in ("b", "a", "Z", "a", None)] + [("Spain", "1", d) for d in ("b", "a")] + [("Spain", None, "c"), ("Italy", "2", "a")]
+    got = baskets.country_bundles(spark.createDataFrame(lines, "Country string, InvoiceNo string, Description string"), 2)
+    assert sorted(map(tuple, got.collect())) == [("France", 1, "Z + a", 1), ("France", 2, "Z + b", 1), ("Spain", 1, "a + b", 1)]
+
+
 def test_pair_counts_law(spark):
     data = [("I1", "a"), ("I1", "b"), ("I1", "c"), ("I2", "a"), ("I2", "b"), ("I2", "b"), ("I3", "c"),
             ("I3", None), (None, "a")]
@@ -31,6 +50,7 @@ def test_pair_counts_law(spark):
     counts = {(r.item_a, r.item_b): r.Count for r in
               baskets.pair_counts(baskets.basket_pairs(baskets.invoice_baskets(clean))).collect()}
     assert counts == {("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 1}
+    assert {(r.item_a, r.item_b): r.Count for r in baskets.invoice_pair_counts(clean).collect()} == counts
 
 
 def test_welch_matches_formula(spark):

@@ -119,6 +119,13 @@ def test_distinct_invoices_aggregate_map_side(spark, data_root):
     assert "partial_sum" in plan and "partial_count(distinct" in plan
 
 
+def test_country_pairs_are_counted_where_they_are_made(spark, data_root):
+    """Invoices are shuffled, not the pairs, of which a large table makes thousands of times as many."""
+    plan = _plan(baskets.country_bundles(_clean(spark, data_root)))
+    assert re.search(r"Exchange hashpartitioning\(Country#\d+, _shelf#\d+L", plan)
+    assert not re.search(r"Exchange hashpartitioning\(Country#\d+, item_a", plan)
+
+
 def test_variables_are_counted_column_by_column(spark, data_root):
     """No task holds the distinct values of several columns, nor reads columns it doesn't count."""
     raw = read_table(spark, f"{data_root}/sf0.001", "invoice_lines")

@@ -11,6 +11,11 @@ from tillroll.session import stable
 # basket is spread over several tasks instead of one.
 PAIR_SLICE = 512
 
+# Pairs of numbered items are counted in shelves of 2 ** SHELF_BITS first items, which are dealt
+# over this many tasks.
+SHELF_BITS = 6
+SHELF_TASKS = 128
+
 
 def invoice_baskets(clean: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Distinct descriptions per invoice (or per ``by`` + invoice), sorted by code point.
@@ -53,6 +58,51 @@ def pair_counts(pairs: DataFrame, by: list[str] | None = None) -> DataFrame:
     return pairs.groupBy(*(by or []), "item_a", "item_b").agg(F.count(F.lit(1)).alias("Count"))
 
 
+def numbered_pair_counts(baskets: DataFrame, by: list[str] | None = None, tasks: int = SHELF_TASKS) -> DataFrame:
+    """Number of baskets holding each pair, for baskets whose ``items`` are ascending long numbers.
+
+    Numbers are put on shelves of consecutive ones. A basket goes to every shelf that it has an
+    item of, with its items from there on, and all pairs whose first item is of a shelf are made
+    and counted in one place. So what is shuffled are baskets, of which there are far fewer than
+    pairs, and not the pairs that each task has found.
+    """
+    keys = by or []
+
+    def shelf(item):
+        return F.shiftright(item, SHELF_BITS)
+
+    each = baskets.select(*keys, "items", F.posexplode("items").alias("_pos", "_item"))
+    new_shelf = (F.col("_pos") == 0) | (shelf(F.col("items")[F.greatest(F.col("_pos") - 1, F.lit(0))]) != shelf(F.col("_item")))
+    rest = F.slice("items", F.col("_pos") + 1, F.size("items"))
+    dealt = (each.where(new_shelf & (F.col("_pos") < F.size("items") - 1))
+             .select(*keys, shelf(F.col("_item")).alias("_shelf"), rest.alias("items")).repartition(tasks, *keys, "_shelf"))
+    firsts = dealt.select(*keys, "_shelf", "items", F.posexplode("items").alias("_pos", "item_a")).where(
+        shelf(F.col("item_a")) == F.col("_shelf"))
+    pairs = firsts.select(*keys, "_shelf", "item_a", F.explode(F.slice("items", F.col("_pos") + 2, F.size("items"))).alias("item_b"))
+    return pairs.groupBy(*keys, "_shelf", "item_a", "item_b").agg(F.count(F.lit(1)).alias("Count")).drop("_shelf")
+
+
+def _numbered_descriptions(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines with a number for their description, and the descriptions by ``item``, their
+    number. Numbers are shorter to shuffle and have the order of the descriptions."""
+    found = clean.where(F.col("InvoiceNo").isNotNull() & F.col("Description").isNotNull()).select("Description").distinct()
+    names = stable(found.orderBy("Description").select("Description", F.monotonically_increasing_id().alias("item")))
+    return clean.join(names, "Description").withColumn("Description", F.col("item")).drop("item"), names
+
+
+def _with_descriptions(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    for item in ("item_a", "item_b"):
+        named = names.select(F.col("item").alias(item), F.col("Description").alias("_name"))
+        pairs = pairs.join(named, item).withColumn(item, F.col("_name")).drop("_name")
+    return pairs
+
+
+def invoice_pair_counts(clean: DataFrame) -> DataFrame:
+    """Number of invoices holding each pair of products (no minimum support)."""
+    numbered, names = _numbered_descriptions(clean)
+    return _with_descriptions(numbered_pair_counts(invoice_baskets(numbered)), names).select("item_a", "item_b", "Count")
+
+
 def frequent_pair_counts(baskets: DataFrame, n: int = 15, probes: int = 200) -> DataFrame:
     """Counts of the ``n`` most frequent pairs, those tied with the last of them, and some more.
 
@@ -89,7 +139,9 @@ def product_bundles(counts: DataFrame, n: int = 15) -> DataFrame:
 
 def country_bundles(clean: DataFrame, n: int = 5) -> DataFrame:
     """Per country, the n pairs bought together most often on that country's invoices."""
-    counts = pair_counts(basket_pairs(invoice_baskets(clean, ["Country"]), ["Country"]), ["Country"])
+    numbered, names = _numbered_descriptions(clean)
+    counts = numbered_pair_counts(invoice_baskets(numbered, ["Country"]), ["Country"])
     w = Window.partitionBy("Country").orderBy(F.col("Count").desc(), "item_a", "item_b")
-    return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-            .select("Country", "rank", _label(F.col("item_a"), F.col("item_b")).alias("ProductPair"), "Count"))
+    best = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return _with_descriptions(best, names).select(
+        "Country", "rank", _label(F.col("item_a"), F.col("item_b")).alias("ProductPair"), "Count")
