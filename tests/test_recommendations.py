@@ -1,10 +1,11 @@
 """Recommendations on built purchases, and cut into many blocks and buckets."""
 
+import re
 from math import sqrt
 
 import pytest
 
-from tillroll.operators.recommendations import product_recommendations
+from tillroll.operators.recommendations import product_recommendations, product_similarities
 from tillroll.plans import jobs
 from tillroll.session import stable
 
@@ -32,6 +33,17 @@ def test_no_purchases(spark):
     assert product_recommendations(clean_lines(spark, [(1, "POST")])).collect() == []
 
 
+def test_pairs_of_products_are_not_shuffled(spark):
+    """Pairs are counted where they are made; what is shuffled are the customers' baskets."""
+    made = spark.createDataFrame([(1, [0, 1, 70]), (2, [0, 70])], "CustomerID long, items array<long>")
+    products = spark.createDataFrame([("10", 2, 0), ("11", 1, 1), ("12", 2, 70)], "StockCode string, buyers long, item long")
+    similar = product_similarities(made, products)
+    assert {(r.item, r.other): r.similarity for r in similar.collect()} == pytest.approx(
+        {(0, 70): 1.0, (70, 0): 1.0, (0, 1): sqrt(0.5), (1, 0): sqrt(0.5), (1, 70): sqrt(0.5), (70, 1): sqrt(0.5)})
+    plan = similar._jdf.queryExecution().executedPlan().toString()
+    assert "_shelf" in plan and not re.search(r"hashpartitioning\(item_a#\d+L, item_b#", plan)
+
+
 @pytest.mark.parametrize("n", [1, 10])
 def test_blocks_and_buckets_change_nothing(spark, data_root, n):
     clean = stable(jobs.clean_transactions(spark, f"{data_root}/sf0.001"))

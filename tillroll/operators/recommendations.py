@@ -7,15 +7,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.baskets import basket_pairs, pair_counts
+from tillroll.operators.baskets import numbered_pair_counts
 from tillroll.operators.products import product_catalog
 from tillroll.session import stable
 
 # Similarities of one block of products to all products, and purchases of one bucket of
-# customers: what one task holds at a time.
+# customers: what one task holds at a time. A purchase takes a quarter of the memory of a
+# similarity, and every bucket is sent all similarities, so buckets are the larger ones.
 BLOCK_SIMILARITIES = 2_000_000
-BUCKET_PURCHASES = 1_000_000
-TASK_PAIRS = 2_000_000
+BUCKET_PURCHASES = 8_000_000
 
 
 def numbered_products(bought: DataFrame, block_similarities: int = BLOCK_SIMILARITIES) -> DataFrame:
@@ -31,9 +31,7 @@ def numbered_products(bought: DataFrame, block_similarities: int = BLOCK_SIMILAR
 def product_similarities(baskets: DataFrame, products: DataFrame) -> DataFrame:
     """Both ways round for every two products with a common buyer: item, other, and the number of
     common buyers over the square root of the product of both numbers of buyers."""
-    size = F.size("items").cast("long")
-    tasks = (baskets.agg(F.sum(size * (size - 1) / 2).cast("long")).first()[0] or 0) // TASK_PAIRS + 1
-    pairs = pair_counts(basket_pairs(baskets.select(F.col("CustomerID").alias("InvoiceNo"), "items"), tasks=tasks))
+    pairs = numbered_pair_counts(baskets)
     for side in ("a", "b"):
         pairs = pairs.join(products.select(F.col("item").alias(f"item_{side}"), F.col("buyers").alias(f"buyers_{side}")), f"item_{side}")
     similarity = (F.col("Count") / F.sqrt(F.col("buyers_a") * F.col("buyers_b"))).alias("similarity")
