@@ -117,6 +117,22 @@ def test_stream_accepts_first_arrival_and_late_lines(spark, out_dir):
     assert totals[100].invoices == 1 and totals[100].lines == 2 and totals[100].revenue == pytest.approx(5.0)
 
 
+def test_stream_looks_up_seen_keys_in_one_pass(spark, out_dir, monkeypatch):
+    """Everything after the look-up reads the stored batch, which is gone when the batch is done."""
+    plans, write = [], stream.LineBatchWriter._write_batch
+
+    def watched(self, batch, batch_id):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+        write(self, batch, batch_id)
+
+    monkeypatch.setattr(stream.LineBatchWriter, "_write_batch", watched)
+    _write_batch(spark, BATCH_1, f"{out_dir}/in/b1")
+    stream.run_available(spark, f"{out_dir}/in/*", f"{out_dir}/stream")
+    assert plans and all("FileScan parquet" in p and "ExistingRDD" not in p for p in plans)
+    assert stream.accepted_lines(spark, f"{out_dir}/stream").count() == 2
+    assert not any(files for _, _, files in os.walk(f"{out_dir}/stream/incoming"))
+
+
 def test_json_report_round_trip(spark, out_dir):
     from tillroll.sources.tables import read_json_report
     assert read_json_report(spark, f"{out_dir}/missing") is None
